@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from distresskit.session import shared_dir
+
 _PID = "_part"
 
 
@@ -84,7 +86,14 @@ def cumulative_sums(
         + [T.StructField(c, T.DoubleType()) for c in out_cols]
         + [T.StructField(_PID, T.IntegerType())]
     )
-    local = ranged.mapInPandas(_running_totals(group_cols, sum_cols, out_cols), schema)
+    # Range bounds come from a sample of the input, whose order after a shuffle
+    # is not fixed; the local totals are therefore written once to the shared
+    # checkpoint folder, so the offsets and the rows they are added to come from
+    # the same partitioning (and a lost executor re-reads rather than re-samples).
+    shared_dir(spark)
+    local = ranged.mapInPandas(
+        _running_totals(group_cols, sum_cols, out_cols), schema
+    ).checkpoint()
 
     totals = local.groupBy(_PID, *group_cols).agg(*[F.sum(c).alias(c) for c in sum_cols])
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
