@@ -166,11 +166,15 @@ def feature_quantiles_approx(
 
 
 def distinct_values_approx(reports: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values; -0.0 folds into 0.0."""
-    return per_ratio(
-        reports,
-        cols,
-        {"n_distinct": lambda c: F.approx_count_distinct(c + F.lit(0.0), rsd)},
+    """HyperLogLog++ estimate of distinct non-null values; -0.0 folds into 0.0.
+
+    The sketches are built on long rows grouped by ratio: each group's buffer
+    is one sketch, which keeps the aggregation on Spark's hash path; a single
+    wide row of 64 sketches is far slower to update and merge.
+    """
+    long = to_long(reports.select(*cols), [], cols)
+    return long.groupBy("attr").agg(
+        F.approx_count_distinct(F.col("value") + F.lit(0.0), rsd).alias("n_distinct")
     )
 
 
@@ -229,3 +233,88 @@ def class_slice(reports: DataFrame, attr: str, label: int) -> DataFrame:
     return reports.where((F.col("label") == label) & F.col(attr).isNotNull()).select(
         "horizon", "id", F.col(attr).alias("value")
     )
+
+
+_MOMENTS = ("n", "sx", "sy", "sxx", "syy", "sxy")
+
+
+def _pair_moments(cols: list[str], shift: list[float]):
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        k = len(cols)
+        acc = {m: np.zeros((k, k)) for m in _MOMENTS}
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64") - np.asarray(shift)
+            m = ~np.isnan(x)
+            x0 = np.where(m, x, 0.0)
+            mf = m.astype("float64")
+            acc["n"] += mf.T @ mf
+            acc["sx"] += x0.T @ mf
+            acc["sxx"] += (x0 * x0).T @ mf
+            acc["sxy"] += x0.T @ x0
+        acc["sy"] = acc["sx"].T
+        acc["syy"] = acc["sxx"].T
+        i, j = np.triu_indices(k, 1)
+        out = {"i": i.astype("int32"), "j": j.astype("int32")}
+        out.update({m: acc[m][i, j] for m in _MOMENTS})
+        yield pd.DataFrame(out)
+
+    return run
+
+
+def feature_correlation(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every pair of ratios over rows where both are present.
+
+    Each task folds its rows into pairwise moment matrices with NumPy matrix
+    products (counts, sums, squares and cross products over the rows where
+    both ratios are present) and emits one row per pair; Spark sums them.
+    Values are shifted by each ratio's mean first, which leaves correlations
+    unchanged and keeps the sums well conditioned for heavy-tailed ratios.
+    """
+    from pyspark.sql import types as T
+
+    cols = list(cols)
+    means = reports.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    shift = [float(means[c]) if means[c] is not None else 0.0 for c in cols]
+    schema = T.StructType(
+        [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType())]
+        + [T.StructField(m, T.DoubleType()) for m in _MOMENTS]
+    )
+    parts = reports.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
+        _pair_moments(cols, shift), schema
+    )
+    tot = parts.groupBy("i", "j").agg(*[F.sum(m).alias(m) for m in _MOMENTS])
+    n = F.col("n")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    names = F.array(*[F.lit(c) for c in cols])
+    return tot.select(
+        F.element_at(names, F.col("i") + 1).alias("attr_a"),
+        F.element_at(names, F.col("j") + 1).alias("attr_b"),
+        n.cast("bigint").alias("n"),
+        F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy)).alias("correlation"),
+    )
+
+
+def feature_label_auc(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """How well each ratio alone separates label 1 from label 0 (exact AUC), ranked."""
+    from distresskit.operators.evaluation import roc_auc
+    from distresskit.sources.tables import ratio_number
+
+    long = to_long(labelled(reports).select("label", *cols), ["label"], cols).where(
+        F.col("value").isNotNull()
+    )
+    auc = roc_auc(long, ["attr"], label="label", score="value")
+    every = reports.sparkSession.createDataFrame([(c,) for c in cols], "attr string")
+    scored = every.join(auc, "attr", "left").select(
+        "attr",
+        F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).cast("bigint").alias("n"),
+        "auc",
+        F.greatest(F.col("auc"), 1 - F.col("auc")).alias("strength"),
+    )
+    # One row per ratio: the ranking window runs over a bounded, tiny table.
+    order = Window.orderBy(F.col("strength").desc_nulls_last(), ratio_number(F.col("attr")))
+    return scored.withColumn("rank", F.row_number().over(order))

@@ -9,7 +9,10 @@ junk, which rows were delivered twice, and how the ratios are distributed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from distresskit.operators import density as D
 from distresskit.operators import profile as P
 from distresskit.operators import quality as Q
 from distresskit.sources.reports import ingest_reports
@@ -171,3 +174,69 @@ def family_values_long(
     reports, _ = _reports(spark, base_dir)
     attrs = Q.family_ratios(read_table(spark, base_dir, "ratio_definitions"), family, exclude)
     return Q.family_values_long(reports, attrs)
+
+
+KEY_RATIOS = ("Attr1", "Attr2", "Attr3", "Attr10")
+
+
+def _class_values(reports: DataFrame, attrs=KEY_RATIOS, label: int = 1) -> DataFrame:
+    rows = reports.where(F.col("label") == label).select(*attrs)
+    return rows.unpivot([], list(attrs), "attr", "value").where(F.col("value").isNotNull())
+
+
+def class_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density histograms of Attr1, Attr2, Attr3 and Attr10 among bankrupt companies."""
+    reports, _ = _reports(spark, base_dir)
+    return D.histogram(_class_values(reports), ["attr"])
+
+
+def class_kde(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kernel density curves of Attr1, Attr2, Attr3 and Attr10 among bankrupt companies."""
+    reports, _ = _reports(spark, base_dir)
+    return D.kde(_class_values(reports), ["attr"])
+
+
+def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of ratios."""
+    reports, cols = _reports(spark, base_dir)
+    return P.feature_correlation(reports, cols)
+
+
+def feature_label_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratios ranked by how well each alone separates the classes."""
+    reports, cols = _reports(spark, base_dir)
+    return P.feature_label_auc(reports, cols)
+
+
+def profile_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole exploratory profile in one run.
+
+    Returns, per ratio, the missing count and the mean of its present values
+    (the fill value). Also writes under ``out_dir``: the missing-value profile,
+    the class distribution and, from a copy with gaps filled by those means and
+    Attr37 dropped, histograms and density curves of Attr1, Attr2, Attr3 and
+    Attr10 among bankrupt companies.
+    """
+    from distresskit.operators.reshape import count_null, per_ratio
+    from distresskit.session import run_dir
+
+    reports, cols = _reports(spark, base_dir)
+    reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
+    out = out_dir or run_dir(spark, "profile_reports")
+    try:
+        summary = per_ratio(reports, cols, {"n_missing": count_null, "mean_value": F.avg})
+        summary.write.parquet(f"{out}/missing_profile")
+        summary = spark.read.parquet(f"{out}/missing_profile")
+        P.class_distribution(reports).write.parquet(f"{out}/class_distribution")
+        means = {r["attr"]: r["mean_value"] for r in summary.collect()}
+        kept = [c for c in cols if c != "Attr37"]
+        filled = reports.select(
+            "label", *[F.coalesce(F.col(c), F.lit(means[c])).alias(c) if means[c] is not None
+                       else F.col(c) for c in kept]
+        )
+        values = _class_values(filled)
+        D.histogram(values, ["attr"]).write.parquet(f"{out}/class_histogram")
+        D.kde(values, ["attr"]).write.parquet(f"{out}/class_kde")
+    finally:
+        reports.unpersist()
+    return summary

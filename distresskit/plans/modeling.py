@@ -332,3 +332,48 @@ def score_requests(spark: SparkSession, base_dir: str, model_dir: str | None = N
     out = run_dir(spark, "score_requests")
     score_with(model, prep, requests).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def smote_within_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tune logistic regression with every preparation step refitted inside each fold.
+
+    For each fold, means, deviations, oversampling and components are fitted
+    on the other three folds only; the validation fold's real rows are
+    prepared with those values and never oversampled. No statistic of a
+    validation fold reaches its training rows.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    shared_dir(spark)
+    split, cols = _split(spark, base_dir)
+    train_rows = assign_folds(split.where("is_train")).checkpoint()
+    family = M.logistic_regression()
+    maps = family.param_maps()
+    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
+    scores = [[] for _ in maps]
+    for f in range(4):
+        fit_rows = train_rows.where(F.col("fold") != f)
+        prep = fit_scaling(fit_rows, cols)
+        scaled = prep.scale(train_rows, [*REPORT_KEY, "label", "fold"]).withColumn(
+            "is_train", F.col("fold") != f
+        ).checkpoint()
+        resampled = oversample(scaled).checkpoint()
+        prep.loadings, prep.explained = fit_pca(resampled, N_COMPONENTS)
+        fit_input = M.as_model_input(
+            resampled.select("label", prep.project(F.col("features")).alias("features"))
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        valid = M.as_model_input(
+            scaled.where(~F.col("is_train")).select(
+                "label", prep.project(F.col("features")).alias("features"))
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            models = family.estimator.fit(fit_input, maps)
+            for i, model in enumerate(models):
+                scores[i].append(evaluator.evaluate(model.transform(valid)))
+        finally:
+            fit_input.unpersist()
+            valid.unpersist()
+    means = [sum(s) / len(s) for s in scores]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    rows = [(family.describe(m), float(v), i == best) for i, (m, v) in enumerate(zip(maps, means))]
+    return spark.createDataFrame(rows, "params string, mean_auc double, is_best boolean")
