@@ -10,6 +10,7 @@ same fitted values and never oversampled.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from distresskit.sources.tables import REPORT_KEY, ratio_columns, read_table
 
 N_COMPONENTS = 10
 K_NEIGHBOURS = 5
+TARGET_PARTITION_BYTES = 64 * 1024 * 1024
 
 
 def _split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
@@ -191,7 +193,12 @@ def model_input(spark: SparkSession, base_dir: str) -> ModelInput:
     test = p.scaled.where(~F.col("is_train")).select(
         *REPORT_KEY, "label", p.prep.project(F.col("features")).alias("features")
     )
-    train = M.as_model_input(train).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every optimiser iteration is a pass over the training input, so its
+    # partitions are sized by bytes (about 200 bytes per projected row): one
+    # partition for small inputs, thousands at scale.
+    n_train = resampled.count()
+    parts = max(1, math.ceil(n_train * 200 / TARGET_PARTITION_BYTES))
+    train = M.as_model_input(train).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     test = M.as_model_input(test).persist(StorageLevel.MEMORY_AND_DISK)
     return ModelInput(train, test, p.prep)
 
