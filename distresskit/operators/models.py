@@ -108,9 +108,16 @@ def as_model_input(df: DataFrame, features: str = "features") -> DataFrame:
     )
 
 
-def tune(family: Family, train: DataFrame, fold_col: str = "fold", parallelism: int = 4,
+def tune(family: Family, train: DataFrame, fold_col: str = "fold", parallelism: int | None = None,
          n_folds: int = 4) -> CrossValidatorModel:
-    """Cross-validate ``family`` over its grid on the given folds and refit the best."""
+    """Cross-validate ``family`` over its grid on the given folds and refit the best.
+
+    Grid points are fitted concurrently, up to the cluster's default
+    parallelism, since each fit alone may not fill the cluster.
+    """
+    if parallelism is None:
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        parallelism = max(1, min(len(family.param_maps()) * n_folds, cores))
     cv = CrossValidator(
         estimator=family.estimator,
         estimatorParamMaps=family.param_maps(),

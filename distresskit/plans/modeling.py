@@ -11,6 +11,7 @@ same fitted values and never oversampled.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -374,8 +375,9 @@ def smote_within_cv(spark: SparkSession, base_dir: str) -> DataFrame:
                 "label", prep.project(F.col("features")).alias("features"))
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            models = family.estimator.fit(fit_input, maps)
-            for i, model in enumerate(models):
+            with ThreadPoolExecutor(max_workers=len(maps)) as pool:
+                fitted = list(pool.map(lambda m: family.estimator.fit(fit_input, m), maps))
+            for i, model in enumerate(fitted):
                 scores[i].append(evaluator.evaluate(model.transform(valid)))
         finally:
             fit_input.unpersist()
