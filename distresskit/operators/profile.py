@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from distresskit.functions.cells import PLAIN_DECIMAL, QUESTION_TOKEN, ZERO_TOKEN, trimmed
 from distresskit.operators.quantiles import approx_quantiles, exact_quantiles
 from distresskit.operators.reshape import count_null, count_rows, per_ratio, to_long
-from distresskit.sources.reports import distinct_reports, labelled
+from distresskit.sources.reports import labelled
 from distresskit.sources.tables import REPORT_KEY
 
 
@@ -60,8 +60,8 @@ def raw_cell_classes(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Report rows with each raw ratio replaced by its class code.
 
     Codes: 0 question token, 1 zero token, 2 plain decimal, 3 junk (incl. null).
-    Codes are computed before de-duplication so the shuffle carries bytes,
-    not text.
+    Copies agree in every column, so a ``distinct`` over the key and the raw
+    ratios keeps one row per report before the cells are classed.
     """
     def code(c: str):
         t = trimmed(c)
@@ -74,8 +74,8 @@ def raw_cell_classes(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
             .cast("tinyint")
         )
 
-    coded = raw.select(*REPORT_KEY, *[code(c).alias(c) for c in cols])
-    return distinct_reports(coded)
+    one = raw.select(*REPORT_KEY, *cols).distinct()
+    return one.select(*REPORT_KEY, *[code(c).alias(c) for c in cols])
 
 
 def raw_cell_profile(coded: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -13,14 +13,14 @@ from distresskit.operators import evaluation as ev
 from distresskit.operators.scores import latest_scores, scored_pairs, with_labels
 from distresskit.session import run_dir
 from distresskit.sources.reports import ingest_reports, labelled
-from distresskit.sources.tables import REPORT_KEY, ratio_columns, read_table
+from distresskit.sources.tables import REPORT_KEY, read_table
 
 CUTOFFS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
 
 def _report_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_table(spark, base_dir, "ratio_reports")
-    return ingest_reports(raw, ratio_columns(raw)).select(*REPORT_KEY, "label")
+    return ingest_reports(raw, [], ()).select(*REPORT_KEY, "label")
 
 
 def latest_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:

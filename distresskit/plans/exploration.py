@@ -19,10 +19,11 @@ from distresskit.sources.reports import ingest_reports
 from distresskit.sources.tables import read_table, ratio_columns
 
 
-def _reports(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+def _reports(spark: SparkSession, base_dir: str, ratios: bool = True,
+             attributes: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
     raw = read_table(spark, base_dir, "ratio_reports")
     cols = ratio_columns(raw)
-    return ingest_reports(raw, cols), cols
+    return ingest_reports(raw, cols if ratios else [], attributes), cols
 
 
 def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
@@ -108,32 +109,32 @@ def distinct_values_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reports and share per label, ranked by frequency."""
-    reports, _ = _reports(spark, base_dir)
+    reports, _ = _reports(spark, base_dir, ratios=False)
     return P.class_distribution(reports).select("label", "n", "share", "rank")
 
 
 def class_distribution_by_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reports and share per label within each yearly file."""
-    reports, _ = _reports(spark, base_dir)
+    reports, _ = _reports(spark, base_dir, ratios=False)
     return P.class_distribution(reports, ["horizon"]).select("horizon", "label", "n", "share")
 
 
 def top_reporting_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten companies filing the most reports."""
-    reports, _ = _reports(spark, base_dir)
+    reports, _ = _reports(spark, base_dir, ratios=False, attributes=("company_id",))
     return P.top_reporting_companies(reports, 10)
 
 
 def late_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reports received a year or more after their fiscal year ended."""
-    reports, _ = _reports(spark, base_dir)
+    reports, _ = _reports(spark, base_dir, ratios=False, attributes=("fiscal_year", "received_at"))
     return P.late_reports(reports, 365)
 
 
 def class_slice(spark: SparkSession, base_dir: str, attr: str = "Attr1", label: int = 1) -> DataFrame:
     """Values of one ratio within one class (default: Attr1 of bankrupt companies)."""
-    reports, _ = _reports(spark, base_dir)
-    return P.class_slice(reports, attr, label)
+    raw = read_table(spark, base_dir, "ratio_reports")
+    return P.class_slice(ingest_reports(raw, [attr], ()), attr, label)
 
 
 def repeated_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,14 +187,14 @@ def _class_values(reports: DataFrame, attrs=KEY_RATIOS, label: int = 1) -> DataF
 
 def class_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Density histograms of Attr1, Attr2, Attr3 and Attr10 among bankrupt companies."""
-    reports, _ = _reports(spark, base_dir)
-    return D.histogram(_class_values(reports), ["attr"])
+    raw = read_table(spark, base_dir, "ratio_reports")
+    return D.histogram(_class_values(ingest_reports(raw, list(KEY_RATIOS), ())), ["attr"])
 
 
 def class_kde(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kernel density curves of Attr1, Attr2, Attr3 and Attr10 among bankrupt companies."""
-    reports, _ = _reports(spark, base_dir)
-    return D.kde(_class_values(reports), ["attr"])
+    raw = read_table(spark, base_dir, "ratio_reports")
+    return D.kde(_class_values(ingest_reports(raw, list(KEY_RATIOS), ())), ["attr"])
 
 
 def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:

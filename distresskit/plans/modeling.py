@@ -42,7 +42,7 @@ TARGET_PARTITION_BYTES = 64 * 1024 * 1024
 def _split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     raw = read_table(spark, base_dir, "ratio_reports")
     cols = ratio_columns(raw)
-    return split_train_test(ingest_reports(raw, cols)), cols
+    return split_train_test(ingest_reports(raw, cols, ())), cols
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,13 +2,11 @@
 
 A *report row* is a row of ``ratio_reports`` with exact repeats counted once.
 Rows that agree on the report key ``(horizon, id)`` are exact copies of each
-other, so de-duplication by key is exact and cheaper than comparing all 70
-columns: the shuffle is hashed on two integers, and map-side partial
-aggregation removes copies that share a partition before anything moves.
+other, so one row per key remains; map-side partial aggregation drops copies
+that share a partition before anything moves.
 
-Ratios are cleaned *before* the de-duplication shuffle, so the shuffle carries
-doubles instead of padded text, and Catalyst prunes every cleaned column a
-query does not use.
+Each job asks only for the columns it uses, so the scan reads and the shuffle
+carries nothing more.
 """
 
 from __future__ import annotations
@@ -35,20 +33,30 @@ def clean_ratios(df: DataFrame, ratio_cols: Sequence[str] | None = None) -> Data
     return df.withColumns({c: clean_ratio(c) for c in cols})
 
 
-def ingest_reports(raw: DataFrame, ratio_cols: Sequence[str] | None = None) -> DataFrame:
+def ingest_reports(
+    raw: DataFrame,
+    ratio_cols: Sequence[str] | None = None,
+    attributes: Sequence[str] = REPORT_ATTRIBUTES,
+) -> DataFrame:
     """Report rows with cleaned ratios and ``class`` renamed to ``label``.
 
-    Columns: horizon, id, company_id, fiscal_year, received_at, label and the
-    ratio columns as doubles (null for tokens, junk and null cells).
+    Columns: horizon, id, the requested ``attributes`` (company_id,
+    fiscal_year, received_at by default), label and the ratio columns of
+    ``ratio_cols`` (all ``Attr`` columns by default) as doubles, null for
+    tokens, junk and null cells.
+
+    Only the requested columns are read and shuffled. Copies agree in every
+    column, so a ``distinct`` over the key and those columns keeps one row per
+    report; it has no aggregation buffers, which keeps the shuffle's aggregate
+    in generated code. Cells are parsed after the shuffle, on the
+    de-duplicated rows.
     """
     cols = list(ratio_cols) if ratio_cols is not None else ratio_columns(raw)
-    keep = [c for c in (*REPORT_KEY, *REPORT_ATTRIBUTES) if c in raw.columns]
-    cleaned = raw.select(
-        *keep,
-        F.col("class").cast("int").alias("label"),
-        *[clean_ratio(c).alias(c) for c in cols],
+    keep = [c for c in (*REPORT_KEY, *attributes) if c in raw.columns]
+    one = raw.select(*keep, "class", *cols).distinct()
+    return one.select(
+        *keep, F.col("class").cast("int").alias("label"), *[clean_ratio(c).alias(c) for c in cols]
     )
-    return distinct_reports(cleaned)
 
 
 def labelled(reports: DataFrame) -> DataFrame:
