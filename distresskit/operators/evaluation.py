@@ -200,3 +200,25 @@ def threshold_metrics(pairs: DataFrame, by: Sequence[str], cutoffs: Sequence[flo
         _ratio(tp, pos).alias("recall"),
         _ratio(2 * tp, npred + pos).alias("f1_positive"),
     )
+
+
+def calibration(pairs: DataFrame, by: Sequence[str], bins: int = 10, label: str = "label",
+                score: str = "score") -> DataFrame:
+    """Reliability table: per group and equal-width probability bin, the mean
+    score against the observed share of label 1.
+
+    Scores in [0, 1] fall in ``bins`` bins of equal width, the last closed on
+    the right. One aggregation; bins without pairs are absent.
+    """
+    s = F.col(score).cast("double")
+    b = F.least(F.floor(s * bins), F.lit(bins - 1)).cast("int")
+    return pairs.groupBy(*by, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(s).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("bankrupt_rate"),
+    ).select(
+        *by, "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+        "n", "mean_score", "bankrupt_rate",
+    )

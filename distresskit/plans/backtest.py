@@ -107,3 +107,13 @@ def scorer_leaderboard(spark: SparkSession, base_dir: str, out_dir: str | None =
     path = out_dir or run_dir(spark, "scorer_leaderboard")
     board.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def scorer_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each scorer's probabilities can be taken at face value.
+
+    Over the scored pairs, per scorer and probability decile bin (width 0.1):
+    pairs, mean score and the observed bankruptcy rate. A calibrated scorer
+    has a mean score close to the rate in every bin.
+    """
+    return ev.calibration(_pairs(spark, base_dir), ["scorer"], bins=10)
