@@ -27,15 +27,19 @@ def content_digest(cols: Sequence[str]) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def _earliest_twin(df: DataFrame, scope: Sequence[str], id_col: str) -> DataFrame:
-    """For each row, the smallest id of another row with the same digest and scope."""
+def _earliest_twin(df: DataFrame, scope: Sequence[str], id_col: str, how: str = "left") -> DataFrame:
+    """For each row, the smallest id among rows with the same digest and scope.
+
+    Only digests shared by several rows are joined back; with ``how="inner"``
+    rows of unique content drop out before the join.
+    """
     scope = list(scope)
     groups = (
         df.groupBy(*scope, "_digest")
         .agg(F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_size"))
         .where(F.col("_size") > 1)
     )
-    return df.join(groups.drop("_size"), [*scope, "_digest"], "left")
+    return df.join(groups.drop("_size"), [*scope, "_digest"], how)
 
 
 def repeated_row_report(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -60,7 +64,7 @@ def content_duplicates(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Report keys whose content repeats a report with a smaller id in the same horizon."""
     content = ["company_id", "fiscal_year", "class", *cols]
     dist = distinct_reports(raw.select(*REPORT_KEY, content_digest(content).alias("_digest")))
-    twins = _earliest_twin(dist, ["horizon"], "id")
+    twins = _earliest_twin(dist, ["horizon"], "id", how="inner")
     return twins.where(F.col("id") > F.col("_first")).select(
         "horizon", "id", F.col("_first").alias("original_id")
     )
