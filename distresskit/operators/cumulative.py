@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from distresskit.session import shared_dir
+from distresskit.session import run_dir
 
 _PID = "_part"
 
@@ -25,7 +25,6 @@ _PID = "_part"
 def _running_totals(group_cols: list[str], sum_cols: list[str], out_cols: list[str]):
     def run(batches):
         import numpy as np
-        import pandas as pd
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
@@ -34,20 +33,20 @@ def _running_totals(group_cols: list[str], sum_cols: list[str], out_cols: list[s
         for pdf in batches:
             if pdf.empty:
                 continue
-            key = (
-                pd.MultiIndex.from_frame(pdf[group_cols]).to_flat_index()
-                if group_cols
-                else pd.Index([()] * len(pdf))
-            )
-            codes = pd.Series(pd.factorize(key)[0], index=pdf.index)
+            # Rows arrive sorted by group, so each group is one contiguous run;
+            # ngroup numbers the runs in order of appearance (the first is 0).
+            if group_cols:
+                codes = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+                first_key = tuple(pdf[c].iloc[0] for c in group_cols)
+                end_key = tuple(pdf[c].iloc[-1] for c in group_cols)
+            else:
+                codes = np.zeros(len(pdf), dtype="int64")
+                first_key = end_key = ()
             values = pdf[sum_cols].astype("float64").fillna(0.0)
-            local = values.groupby(codes.values, sort=False).cumsum().to_numpy()
-            if last_key is not None:
-                first = key[0] == last_key
-                if first:
-                    same = (codes == 0).to_numpy()
-                    local[same] += carry
-            last_key = key[-1]
+            local = values.groupby(codes, sort=False).cumsum().to_numpy()
+            if last_key is not None and first_key == last_key:
+                local[codes == 0] += carry
+            last_key = end_key
             carry = local[-1].copy()
             out = pdf.copy()
             for j, name in enumerate(out_cols):
@@ -87,13 +86,12 @@ def cumulative_sums(
         + [T.StructField(_PID, T.IntegerType())]
     )
     # Range bounds come from a sample of the input, whose order after a shuffle
-    # is not fixed; the local totals are therefore written once to the shared
-    # checkpoint folder, so the offsets and the rows they are added to come from
+    # is not fixed; the local totals are therefore written once as a table in
+    # the shared folder, so the offsets and the rows they are added to come from
     # the same partitioning (and a lost executor re-reads rather than re-samples).
-    shared_dir(spark)
-    local = ranged.mapInPandas(
-        _running_totals(group_cols, sum_cols, out_cols), schema
-    ).checkpoint()
+    path = run_dir(spark, "running_totals")
+    ranged.mapInPandas(_running_totals(group_cols, sum_cols, out_cols), schema).write.parquet(path)
+    local = spark.read.parquet(path)
 
     totals = local.groupBy(_PID, *group_cols).agg(*[F.sum(c).alias(c) for c in sum_cols])
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(

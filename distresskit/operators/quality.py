@@ -152,4 +152,8 @@ def family_ratios(definitions: DataFrame, family: str, exclude: Sequence[str] =
 
 def family_values_long(reports: DataFrame, attrs: Sequence[str]) -> DataFrame:
     """One row per report and selected ratio with its cleaned value, nulls kept."""
+    if not attrs:
+        return reports.sparkSession.createDataFrame(
+            [], "horizon int, id bigint, attr string, value double"
+        )
     return reports.select(*REPORT_KEY, *attrs).unpivot(list(REPORT_KEY), list(attrs), "attr", "value")
