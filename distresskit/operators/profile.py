@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from distresskit.functions.cells import PLAIN_DECIMAL, QUESTION_TOKEN, ZERO_TOKEN, trimmed
-from distresskit.operators.quantiles import approx_quantiles, exact_quantiles
+from distresskit.operators.quantiles import approx_quantiles, quantiles_of, ranked_values, value_counts
 from distresskit.operators.reshape import count_null, count_rows, per_ratio, to_long
 from distresskit.sources.reports import labelled
 from distresskit.sources.tables import REPORT_KEY
@@ -123,24 +123,49 @@ def feature_summary_by_horizon(reports: DataFrame, cols: Sequence[str]) -> DataF
 
 
 def feature_summary_by_class(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per ratio and label: count, mean, sample deviation and exact median."""
+    """Per ratio and label: count, mean, sample deviation and exact median.
+
+    Everything comes from one table of distinct values with their counts per
+    (ratio, label): the median from running counts, and the moments from two
+    small aggregations over it (mean first, then squared deviations from it).
+    """
     lab = labelled(reports)
-    stats = per_ratio(
-        lab, cols, {"n": lambda c: F.count(c), "mean": F.avg, "stddev": F.stddev_samp}, ["label"]
-    )
     long = to_long(lab.select("label", *cols), ["label"], cols)
-    med = exact_quantiles(long, ["attr", "label"], "value", [0.5]).select(
-        "attr", "label", F.col("value").alias("median")
+    by = ["attr", "label"]
+    cum = ranked_values(value_counts(long, by, "value"), by)
+    v, c = F.col("_v"), F.col("_c")
+    first = cum.groupBy(*by).agg(F.sum(c).alias("n"), (F.sum(v * c) / F.sum(c)).alias("mean"))
+    spread = cum.join(first, by).groupBy(*by).agg(
+        F.first("n").alias("n"),
+        F.first("mean").alias("mean"),
+        F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_m2"),
     )
-    return stats.join(med, ["attr", "label"], "left").select(
-        "attr", "label", "n", "mean", "stddev", "median"
+    stats = spread.select(
+        *by, F.col("n").cast("bigint").alias("n"), "mean",
+        F.when(F.col("n") >= 2, F.sqrt(F.col("_m2") / (F.col("n") - 1))).alias("stddev"),
+    )
+    med = quantiles_of(cum, by, [0.5]).select(*by, F.col("value").alias("median"))
+    # A ratio with no value under a label present still gets a row (n = 0).
+    every = lab.select("label").distinct().select(
+        F.explode(F.array(*[F.lit(a) for a in cols])).alias("attr"), "label"
+    )
+    return (
+        every.join(stats, by, "left")
+        .join(med, by, "left")
+        .select("attr", "label", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                "mean", "stddev", "median")
     )
 
 
 def outlier_counts(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Exact interpolated quartiles and counts outside the 1.5 IQR fences."""
-    long = to_long(reports.select(*cols), [], cols).where(F.col("value").isNotNull())
-    q = exact_quantiles(long, ["attr"], "value", [0.25, 0.75])
+    """Exact interpolated quartiles and counts outside the 1.5 IQR fences.
+
+    Quartiles and fence counts both read one table of distinct values with
+    their counts, so the reports are scanned once.
+    """
+    long = to_long(reports.select(*cols), [], cols)
+    cum = ranked_values(value_counts(long, ["attr"], "value"), ["attr"])
+    q = quantiles_of(cum, ["attr"], [0.25, 0.75])
     quart = q.groupBy("attr").agg(
         F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"),
@@ -150,9 +175,9 @@ def outlier_counts(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_low"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_high"),
     )
-    counted = long.join(fences, "attr").groupBy("attr").agg(
-        F.count_if(F.col("value") < F.col("_low")).alias("n_low"),
-        F.count_if(F.col("value") > F.col("_high")).alias("n_high"),
+    counted = cum.join(fences, "attr").groupBy("attr").agg(
+        F.sum(F.when(F.col("_v") < F.col("_low"), F.col("_c")).otherwise(0)).cast("bigint").alias("n_low"),
+        F.sum(F.when(F.col("_v") > F.col("_high"), F.col("_c")).otherwise(0)).cast("bigint").alias("n_high"),
     )
     return fences.join(counted, "attr").select("attr", "q1", "q3", "n_low", "n_high")
 
