@@ -52,23 +52,26 @@ def scaling_stats(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     follows from the observed values: ``sqrt(var_pop * n / (rows - 1))``; 0 for
     a constant column and null with fewer than two rows.
     """
-    wide = train.agg(
+    # Long rows (one per row and column) keep the aggregate small enough for
+    # generated code; three buffers per column in one wide row would not be.
+    long = train.select(*cols).unpivot([], list(cols), "attr", "_x")
+    per = long.groupBy("attr").agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[
-            F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"), F.var_pop(c).alias("v")).alias(c)
-            for c in cols
-        ],
+        F.count("_x").alias("n"),
+        F.avg("_x").alias("_mean"),
+        F.var_pop("_x").alias("_v"),
     )
-    long = wide.unpivot(["_rows"], list(cols), "attr", "_m")
-    return long.select(
+    names = train.sparkSession.createDataFrame([(c,) for c in cols], "attr string")
+    every = names.join(per, "attr", "left")
+    return every.select(
         "attr",
-        F.col("_m.n").alias("n"),
-        F.when(F.col("_m.n") == 0,
+        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.when(F.coalesce(F.col("n"), F.lit(0)) == 0,
                F.raise_error(F.concat(F.lit("no training value for "), F.col("attr"))))
-        .otherwise(F.col("_m.mean"))
+        .otherwise(F.col("_mean"))
         .alias("mean"),
         F.when(F.col("_rows") > 1,
-               F.sqrt(F.col("_m.v") * F.col("_m.n") / (F.col("_rows") - 1))).alias("stddev"),
+               F.sqrt(F.col("_v") * F.col("n") / (F.col("_rows") - 1))).alias("stddev"),
     )
 
 

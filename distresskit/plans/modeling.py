@@ -30,7 +30,7 @@ from distresskit.operators.features import (
 )
 from distresskit.operators.neighbors import approx_knn, exact_knn
 from distresskit.operators.smote import smote
-from distresskit.session import run_dir, shared_dir
+from distresskit.session import materialize, run_dir, shared_dir
 from distresskit.sources.reports import ingest_reports
 from distresskit.sources.tables import REPORT_KEY, ratio_columns, read_table
 
@@ -87,14 +87,14 @@ class Prepared:
 def prepare(spark: SparkSession, base_dir: str) -> Prepared:
     """Fit means and deviations on training rows; scale every labelled row.
 
-    The scaled rows are checkpointed to the shared folder: every later step
+    The scaled rows are written once as a table in the shared folder: every later step
     (neighbours, oversampling, PCA, tuning) reads them several times, and a
-    lost executor then recomputes from the checkpoint, not from the raw scan.
+    lost executor then re-reads the table, not the raw scan.
     """
     shared_dir(spark)
     split, cols = _split(spark, base_dir)
     prep = fit_scaling(split.where("is_train"), cols)
-    scaled = prep.scale(split, [*REPORT_KEY, "label", "is_train"]).checkpoint()
+    scaled = materialize(prep.scale(split, [*REPORT_KEY, "label", "is_train"]), "scaled_reports")
     return Prepared(scaled, prep)
 
 
@@ -127,12 +127,13 @@ def oversample(scaled: DataFrame, approximate: bool = False, keep_base: bool = F
 
 def smote_resample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training reports plus synthetic bankrupt reports until the classes are equal."""
-    return oversample(prepare(spark, base_dir).scaled).checkpoint()
+    return materialize(oversample(prepare(spark, base_dir).scaled), "smote_resample")
 
 
 def smote_resample_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """As smote_resample, interpolating along approximate neighbours."""
-    return oversample(prepare(spark, base_dir).scaled, approximate=True).checkpoint()
+    return materialize(oversample(prepare(spark, base_dir).scaled, approximate=True),
+                       "smote_resample_approx")
 
 
 def pca_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def model_input(spark: SparkSession, base_dir: str) -> ModelInput:
     with the real rows it was built from.
     """
     p = prepare(spark, base_dir)
-    resampled = oversample(p.scaled, keep_base=True).checkpoint()
+    resampled = materialize(oversample(p.scaled, keep_base=True), "oversampled_training")
     p.prep.loadings, p.prep.explained = fit_pca(resampled, N_COMPONENTS)
     fold_h = F.coalesce(F.col("base_horizon"), F.col("horizon"))
     fold_i = F.coalesce(F.col("base_id"), F.col("id"))
@@ -354,7 +355,7 @@ def smote_within_cv(spark: SparkSession, base_dir: str) -> DataFrame:
 
     shared_dir(spark)
     split, cols = _split(spark, base_dir)
-    train_rows = assign_folds(split.where("is_train")).checkpoint()
+    train_rows = materialize(assign_folds(split.where("is_train")), "fold_rows")
     family = M.logistic_regression()
     maps = family.param_maps()
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
@@ -362,10 +363,10 @@ def smote_within_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     for f in range(4):
         fit_rows = train_rows.where(F.col("fold") != f)
         prep = fit_scaling(fit_rows, cols)
-        scaled = prep.scale(train_rows, [*REPORT_KEY, "label", "fold"]).withColumn(
+        scaled = materialize(prep.scale(train_rows, [*REPORT_KEY, "label", "fold"]).withColumn(
             "is_train", F.col("fold") != f
-        ).checkpoint()
-        resampled = oversample(scaled).checkpoint()
+        ), "fold_scaled")
+        resampled = materialize(oversample(scaled), "fold_oversampled")
         prep.loadings, prep.explained = fit_pca(resampled, N_COMPONENTS)
         fit_input = M.as_model_input(
             resampled.select("label", prep.project(F.col("features")).alias("features"))
