@@ -89,6 +89,12 @@ def _dot(features: Column, weights: Sequence[float]) -> Column:
     return sum((features[j] * F.lit(float(w)) for j, w in enumerate(weights)), F.lit(0.0))
 
 
+def _dot_compact(features: Column, weights: Sequence[float]) -> Column:
+    # Same left-to-right sum as ``_dot``, as one higher-order expression.
+    w = F.array(*[F.lit(float(x)) for x in weights])
+    return F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+
+
 @dataclass
 class Preparation:
     """Learned preparation of report ratios for models.
@@ -117,8 +123,11 @@ class Preparation:
                 parts.append(v / F.lit(float(s)))
         return F.array(*parts)
 
-    def project(self, features: Column) -> Column:
-        return F.array(*[_dot(features, w) for w in self.loadings])
+    def project(self, features: Column, compact: bool = False) -> Column:
+        """Dot products with each component. ``compact`` keeps the expression small
+        when it is fused with cleaning and scaling in one generated method."""
+        dot = _dot_compact if compact else _dot
+        return F.array(*[dot(features, w) for w in self.loadings])
 
     def scale(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         return rows.select(*keep, self.scaled_array().alias("features"))

@@ -322,7 +322,7 @@ def score_with(model, prep: Preparation, requests: DataFrame) -> DataFrame:
     from distresskit.sources.reports import ingest_requests
 
     clean = ingest_requests(requests, prep.columns)
-    rows = clean.select("request_id", prep.project(prep.scaled_array()).alias("features"),
+    rows = clean.select("request_id", prep.project(prep.scaled_array(), compact=True).alias("features"),
                         F.lit(0.0).alias("label"))
     return M.predictions(model, M.as_model_input(rows), keep=("request_id",))
 
