@@ -18,7 +18,7 @@ SAME_AS = {
 }
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     """Job name to DuckDB SQL text."""
     out = {}
     for entry in resources.files(__package__).iterdir():

@@ -1,4 +1,4 @@
-"""Model jobs: contract properties on the real tables."""
+"""Model jobs: the properties their results must have, on the real tables."""
 
 import os
 
