@@ -93,6 +93,8 @@ def prepare(spark: SparkSession, base_dir: str) -> Prepared:
     """
     shared_dir(spark)
     split, cols = _split(spark, base_dir)
+    # Fitting and scaling both read the labelled rows: ingest them once.
+    split = materialize(split, "labelled_reports")
     prep = fit_scaling(split.where("is_train"), cols)
     scaled = materialize(prep.scale(split, [*REPORT_KEY, "label", "is_train"]), "scaled_reports")
     return Prepared(scaled, prep)
