@@ -1,6 +1,5 @@
 """Physical plans: built-in expressions only, and only needed columns scanned."""
 
-
 import pytest
 
 from distresskit.plans import backtest, exploration
