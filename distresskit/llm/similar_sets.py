@@ -50,8 +50,8 @@ def _bands(n: int) -> list[int]:
 
 
 def bit_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the shingles that fall on each bit; four to sixteen times four bits a band."""
-    bits = max(64, 4 ** (_bands(len(shingles))[0] + 1))
+    """Parity of the shingles that fall on each bit; four to sixteen bits for each shingle."""
+    bits = max(64, 4 ** (_bands(len(shingles))[0] + 2))
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
 
 
