@@ -21,7 +21,7 @@ from distresskit.llm.frames import join_small
 from distresskit.session import materialize
 
 MOST_BITS = 16
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 2 << 20
 
 
 def grow_directory(sizes: np.ndarray, capacity: int) -> np.ndarray:

@@ -82,7 +82,13 @@ def _slots(plan: list[Filling]) -> dict[str, np.ndarray]:
     return dict(zip(("key", "sequence", "copies", "offset"), np.array(sorted(rows), np.int64).reshape(-1, 4).T))
 
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, part int, rank_in_part long, tokens array<int>"
+_PIECES = "doc_id long, start long, length long, doc_tokens long, part int, rank_in_part long, tokens binary"
+
+
+def _as_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of ids as byte strings, four little-endian bytes an id."""
+    offsets, data = pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<i4", copy=False))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
 def _cut(tokenizer: str, end_id: int, capacity: int):
@@ -103,7 +109,7 @@ def _cut(tokenizer: str, end_id: int, capacity: int):
                     [
                         batch.column("doc_id").slice(row, len(total)).take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(total[doc]),
                         pa.array(np.full(len(doc), part, np.int32)), pa.array(rank),
-                        pa.ListArray.from_arrays(pa.array(np.append(bounds[doc] + start, len(ids)).astype(np.int32)), pa.array(ids)),
+                        _as_bytes(ids, np.append(bounds[doc] + start, len(ids))),
                     ],
                     ["doc_id", "start", "length", "doc_tokens", "part", "rank_in_part", "tokens"],
                 )
@@ -121,7 +127,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
 
     Returns a row per piece: ``doc_id``, ``start`` (in its document),
     ``length``, ``doc_tokens``, ``sequence_id`` and ``offset`` (where it stands)
-    and its ``tokens``. The pieces of a sequence follow each other without gaps.
+    and its ``tokens``, as little-endian 32-bit integers. The pieces of a sequence follow each other without gaps.
     """
     pieces = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut(tokenizer, end_id, capacity), _PIECES), "packing")
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -146,4 +152,4 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
     ranked = join_small(pieces, ranks.drop("n"), ["length", "part"]).select(
         "doc_id", "start", "length", "doc_tokens", (F.col("before") + F.col("rank_in_part")).alias("rank"), "tokens"
     )
-    return ranked.mapInArrow(place, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens array<int>")
+    return ranked.mapInArrow(place, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")

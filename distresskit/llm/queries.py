@@ -44,8 +44,8 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 1,024 tokens."""
-    pieces = with_checksum(pack_documents(read_table(spark, base_dir, "documents"), default_tokenizer(), end_id=0, capacity=1024))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = pack_documents(read_table(spark, base_dir, "documents"), default_tokenizer(), end_id=0, capacity=1024)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ import regex
 
 from distresskit.llm.arrays import text_blocks
 
-BLOCK_BYTES = 6 << 20
-PIECES_KEPT, WORDS_KEPT = 500_000, 700_000  # remembered by a worker before it starts anew
+BLOCK_BYTES = 10 << 20
+WORDS_AT_ONCE = 100
+PIECES_KEPT, WORDS_KEPT = 800_000, 900_000
 
 _CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\pZ]{2}"
@@ -57,15 +59,17 @@ class _Runs:
 
     def numbers(self, keys: list[str]) -> np.ndarray:
         """The place of each string in the table; strings not seen before are added."""
-        found = list(map(self.known.get, keys))
-        if None in found:
-            new = list(dict.fromkeys(key for key, n in zip(keys, found) if n is None))
+        found = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            unknown = [keys[i] for i in missing.tolist()]
+            new = list(dict.fromkeys(unknown))
             ids, lengths = self.build(new)
             self.known.update(zip(new, range(len(self.first) - 1, len(self.first) - 1 + len(new))))
             self.ids = np.concatenate([self.ids, ids])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
-            found = list(map(self.known.get, keys))
-        return np.array(found, np.int64)
+            found[missing] = np.fromiter(map(self.known.get, unknown), np.int64, len(unknown))
+        return found
 
     def expand(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the numbered strings in a row, and where each string ends."""
@@ -86,6 +90,7 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             self.tokenizer = Tokenizer.from_str(f.read())
         self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.separator = self.tokenizer.token_to_id(self.letters[0xFF])  # no text has this byte, so it merges with nothing
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces, self.words = _Runs(self._encode_pieces), _Runs(self._encode_words)
 
@@ -93,24 +98,34 @@ class TextEncoder:
         return any(s in text for s in self.special)
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        words = list(map(_WORD.findall, pieces))
-        if self._has_special("\0".join(pieces)):
-            words = [[p] if self._has_special(p) else w for p, w in zip(pieces, words)]
-        ids, ends = self.words.expand(self.words.numbers(list(chain.from_iterable(words))))
-        ends = np.concatenate(([0], ends))[np.cumsum(list(map(len, words)))]
-        return ids, np.diff(ends, prepend=0)
+        together = "\n".join(pieces)
+        words = _WORD.findall(together)
+        if words.count("\n") == len(pieces) - 1 and not self._has_special(together):
+            numbers = self.words.numbers(words)
+            between = numbers == self.words.known["\n"] if len(pieces) > 1 else np.zeros(len(numbers), bool)
+            counts = np.diff(np.flatnonzero(np.concatenate(([True], between, [True])))) - 1
+            numbers = numbers[~between]
+        else:  # white space or special tokens inside pieces
+            each = [[p] if self._has_special(p) else _WORD.findall(p) for p in pieces]
+            numbers, counts = self.words.numbers(list(chain.from_iterable(each))), np.array(list(map(len, each)))
+        ids, ends = self.words.expand(numbers)
+        return ids, np.diff(np.concatenate(([0], ends))[np.cumsum(counts)], prepend=0)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
-        special = self._has_special("\0".join(words))
-        for word in words:
-            if special and self._has_special(word):
-                found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            else:
-                found = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-            ids += found
-            lengths.append(len(found))
-        return np.array(ids, np.int32), np.array(lengths, np.int64)
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words[first : first + WORDS_AT_ONCE]
+            if self._has_special("\0".join(some)):
+                found = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in some]
+                ids.append(np.array(list(chain.from_iterable(found)), np.int32))
+                lengths.append(np.array(list(map(len, found))))
+                continue
+            together = b"\xff".join([word.encode() for word in some]).decode("latin-1").translate(self.letters)
+            found = np.fromiter(map(attrgetter("id"), self.model.tokenize(together)), np.int32)
+            between = found == self.separator
+            ids.append(found[~between])
+            lengths.append(np.diff(np.flatnonzero(np.concatenate(([True], between, [True])))) - 1)
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _end(self, end_id: int) -> int:
         """The place of a document's last token, which is no text."""
