@@ -25,7 +25,7 @@ from distresskit.llm.arrays import text_blocks
 
 BLOCK_BYTES = 10 << 20
 WORDS_AT_ONCE = 100
-PIECES_KEPT, WORDS_KEPT = 800_000, 900_000
+PIECES_KEPT, WORDS_KEPT = 600_000, 700_000  # remembered by a worker before it starts anew
 
 _CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\pZ]{2}"
