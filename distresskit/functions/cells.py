@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 # Characters stripped from both ends of a raw cell.
 PAD_CHARACTERS = " \t"
 # A plain ASCII decimal: optional sign, digits with an optional point (or a
-# leading point), optional exponent with e or E.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# leading point), optional exponent with e or E. \z is the very end, where $
+# would also match before a last line break.
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The two tokens that mean "missing".
 QUESTION_TOKEN = "?"
 ZERO_TOKEN = "0"

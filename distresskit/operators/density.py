@@ -57,7 +57,7 @@ def histogram(long: DataFrame, by: Sequence[str], value: str = "value") -> DataF
         F.when(r == 0, F.lit(1.0)).otherwise(r).alias("_r"),
         F.when(r == 0, F.lit(1)).otherwise(F.ceil(r / width)).cast("int").alias("_b"),
     )
-    binned = vals.join(stats, by).select(
+    binned = vals.join(F.broadcast(stats), by).select(
         *by,
         F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_r") * F.col("_b")),
                 F.col("_b") - 1).cast("int").alias("bin"),
@@ -102,7 +102,7 @@ def kde(long: DataFrame, by: Sequence[str], value: str = "value", points: int =
     first = F.greatest(F.lit(0), F.ceil((F.col("_x") - reach - F.col("_g0")) / F.col("_dx")))
     last = F.least(F.lit(points - 1), F.floor((F.col("_x") + reach - F.col("_g0")) / F.col("_dx")))
     terms = (
-        vals.join(stats, by)
+        vals.join(F.broadcast(stats), by)
         .where(first <= last)
         .select(*by, "_x", "_h", "_g0", "_dx",
                 F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"))

@@ -115,7 +115,7 @@ def roc_curve(pairs: DataFrame, by: Sequence[str], label: str = "label", score:
     counts = _score_counts(pairs, by, label, score)
     cum = cumulative_sums(counts, by, ["_s"], ["_p", "_n"], prefix="_ge", descending=True)
     totals = counts.groupBy(*by).agg(F.sum("_p").alias("_tp"), F.sum("_n").alias("_tn"))
-    return cum.join(totals, by).select(
+    return cum.join(F.broadcast(totals), by).select(
         *by,
         F.col("_s").alias("threshold"),
         _ratio(F.col("_ge_p"), F.col("_tp")).alias("tpr"),

@@ -63,28 +63,18 @@ def scaling_stats(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
     names = train.sparkSession.createDataFrame([(c,) for c in cols], "attr string")
     every = names.join(per, "attr", "left")
+    # Both columns fail, so that a job that reads only one of them does too.
+    no_value = F.coalesce(F.col("n"), F.lit(0)) == 0
+    failure = F.raise_error(F.concat(F.lit("no training value for "), F.col("attr")))
     return every.select(
         "attr",
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-        F.when(F.coalesce(F.col("n"), F.lit(0)) == 0,
-               F.raise_error(F.concat(F.lit("no training value for "), F.col("attr"))))
-        .otherwise(F.col("_mean"))
-        .alias("mean"),
-        F.when(F.col("_rows") > 1,
+        F.when(no_value, failure).otherwise(F.col("_mean")).alias("mean"),
+        F.when(no_value, failure).when(F.col("_rows") > 1,
                F.sqrt(F.col("_v") * F.col("n") / (F.col("_rows") - 1))).alias("stddev"),
     )
 
 
-def fit_means(train: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Mean and count of the non-null values of every column over ``train``."""
-    return scaling_stats(train, cols).select("attr", "n", "mean")
-
-
-def fit_filled_stddevs(train: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Sample deviation of every column after its gaps are filled with its mean."""
-    return scaling_stats(train, cols).select("attr", "stddev")
-
-
 def _dot(features: Column, weights: Sequence[float]) -> Column:
     return sum((features[j] * F.lit(float(w)) for j, w in enumerate(weights)), F.lit(0.0))
 

@@ -22,7 +22,7 @@ from distresskit.sources.tables import REPORT_KEY
 def missing_profile(reports: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Rows, missing cells and missing share of every ratio, optionally per group."""
     out = per_ratio(reports, cols, {"n_rows": count_rows, "n_missing": count_null}, by)
-    return out.withColumn("missing_fraction", F.col("n_missing") / F.col("n_rows"))
+    return out.withColumn("missing_fraction", F.try_divide("n_missing", "n_rows"))
 
 
 def missing_by_class(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -135,7 +135,7 @@ def feature_summary_by_class(reports: DataFrame, cols: Sequence[str]) -> DataFra
     cum = ranked_values(value_counts(long, by, "value"), by)
     v, c = F.col("_v"), F.col("_c")
     first = cum.groupBy(*by).agg(F.sum(c).alias("n"), (F.sum(v * c) / F.sum(c)).alias("mean"))
-    spread = cum.join(first, by).groupBy(*by).agg(
+    spread = cum.join(F.broadcast(first), by).groupBy(*by).agg(
         F.first("n").alias("n"),
         F.first("mean").alias("mean"),
         F.sum(c * (v - F.col("mean")) * (v - F.col("mean"))).alias("_m2"),
@@ -175,7 +175,7 @@ def outlier_counts(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_low"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_high"),
     )
-    counted = cum.join(fences, "attr").groupBy("attr").agg(
+    counted = cum.join(F.broadcast(fences), "attr").groupBy("attr").agg(
         F.sum(F.when(F.col("_v") < F.col("_low"), F.col("_c")).otherwise(0)).cast("bigint").alias("n_low"),
         F.sum(F.when(F.col("_v") > F.col("_high"), F.col("_c")).otherwise(0)).cast("bigint").alias("n_high"),
     )
@@ -270,6 +270,7 @@ def _pair_moments(cols: list[str], shift: list[float]):
 
         k = len(cols)
         acc = {m: np.zeros((k, k)) for m in _MOMENTS}
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype="float64") - np.asarray(shift)
             m = ~np.isnan(x)
@@ -279,11 +280,15 @@ def _pair_moments(cols: list[str], shift: list[float]):
             acc["sx"] += x0.T @ mf
             acc["sxx"] += (x0 * x0).T @ mf
             acc["sxy"] += x0.T @ x0
+            for c in range(k):  # extremes of every ratio over the rows where ratio c is present
+                low[:, c] = np.minimum(low[:, c], np.where(m, x, np.inf)[m[:, c]].min(axis=0, initial=np.inf))
+                high[:, c] = np.maximum(high[:, c], np.where(m, x, -np.inf)[m[:, c]].max(axis=0, initial=-np.inf))
         acc["sy"] = acc["sx"].T
         acc["syy"] = acc["sxx"].T
         i, j = np.triu_indices(k, 1)
         out = {"i": i.astype("int32"), "j": j.astype("int32")}
         out.update({m: acc[m][i, j] for m in _MOMENTS})
+        out.update({"lx": low[i, j], "hx": high[i, j], "ly": low[j, i], "hy": high[j, i]})
         yield pd.DataFrame(out)
 
     return run
@@ -296,7 +301,9 @@ def feature_correlation(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
     products (counts, sums, squares and cross products over the rows where
     both ratios are present) and emits one row per pair; Spark sums them.
     Values are shifted by each ratio's mean first, which leaves correlations
-    unchanged and keeps the sums well conditioned for heavy-tailed ratios.
+    unchanged and keeps the sums well conditioned for heavy-tailed ratios. A
+    ratio that is constant over the shared rows has no correlation, which its
+    extremes tell exactly.
     """
     from pyspark.sql import types as T
 
@@ -305,12 +312,16 @@ def feature_correlation(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
     shift = [float(means[c]) if means[c] is not None else 0.0 for c in cols]
     schema = T.StructType(
         [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType())]
-        + [T.StructField(m, T.DoubleType()) for m in _MOMENTS]
+        + [T.StructField(m, T.DoubleType()) for m in (*_MOMENTS, "lx", "hx", "ly", "hy")]
     )
     parts = reports.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
         _pair_moments(cols, shift), schema
     )
-    tot = parts.groupBy("i", "j").agg(*[F.sum(m).alias(m) for m in _MOMENTS])
+    tot = parts.groupBy("i", "j").agg(
+        *[F.sum(m).alias(m) for m in _MOMENTS],
+        *[F.min(m).alias(m) for m in ("lx", "ly")],
+        *[F.max(m).alias(m) for m in ("hx", "hy")],
+    )
     n = F.col("n")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
@@ -320,7 +331,7 @@ def feature_correlation(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.element_at(names, F.col("i") + 1).alias("attr_a"),
         F.element_at(names, F.col("j") + 1).alias("attr_b"),
         n.cast("bigint").alias("n"),
-        F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy)).alias("correlation"),
+        F.when((n >= 2) & F.expr("lx < hx and ly < hy") & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy)).alias("correlation"),
     )
 
 

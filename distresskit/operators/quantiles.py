@@ -57,7 +57,7 @@ def quantiles_of(cum: DataFrame, group_cols: Sequence[str], probs: Sequence[floa
         ).alias("_hit"),
     )
     # A distinct value covers ranks [cum - c, cum).
-    hits = cum.join(targets, group_cols, "inner").where(
+    hits = cum.join(F.broadcast(targets), group_cols, "inner").where(
         (F.col("_cum_c") - F.col("_c") <= F.col("_hit.r")) & (F.col("_hit.r") < F.col("_cum_c"))
     )
     picked = hits.groupBy(*group_cols, F.col("_hit.q").alias("q")).agg(

@@ -172,8 +172,8 @@ def family_values_long(
     spark: SparkSession, base_dir: str, family: str = "leverage", exclude: tuple[str, ...] = ("Attr37",)
 ) -> DataFrame:
     """Cleaned values of one ratio family as long rows (default: leverage minus Attr37)."""
-    reports, _ = _reports(spark, base_dir)
     attrs = Q.family_ratios(read_table(spark, base_dir, "ratio_definitions"), family, exclude)
+    reports = ingest_reports(read_table(spark, base_dir, "ratio_reports"), attrs, ())
     return Q.family_values_long(reports, attrs)
 
 

@@ -10,7 +10,6 @@ same fitted values and never oversampled.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -36,24 +35,23 @@ from distresskit.sources.tables import REPORT_KEY, ratio_columns, read_table
 
 N_COMPONENTS = 10
 K_NEIGHBOURS = 5
-TARGET_PARTITION_BYTES = 64 * 1024 * 1024
 
 
-def _split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+def _split(spark: SparkSession, base_dir: str, ratios: bool = True) -> tuple[DataFrame, list[str]]:
     raw = read_table(spark, base_dir, "ratio_reports")
-    cols = ratio_columns(raw)
+    cols = ratio_columns(raw) if ratios else []
     return split_train_test(ingest_reports(raw, cols, ())), cols
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled reports with their reproducible 75 / 25 training flag."""
-    split, _ = _split(spark, base_dir)
+    split, _ = _split(spark, base_dir, ratios=False)
     return split.select(*REPORT_KEY, "label", "is_train")
 
 
 def cv_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training reports with their cross-validation fold, 0 to 3."""
-    split, _ = _split(spark, base_dir)
+    split, _ = _split(spark, base_dir, ratios=False)
     return assign_folds(split.where("is_train")).select(*REPORT_KEY, "fold")
 
 
@@ -197,11 +195,8 @@ def model_input(spark: SparkSession, base_dir: str) -> ModelInput:
     test = p.scaled.where(~F.col("is_train")).select(
         *REPORT_KEY, "label", p.prep.project(F.col("features")).alias("features")
     )
-    # Every optimiser iteration is a pass over the training input, so its
-    # partitions are sized by bytes (about 200 bytes per projected row): one
-    # partition for small inputs, thousands at scale.
-    n_train = resampled.count()
-    parts = max(1, math.ceil(n_train * 200 / TARGET_PARTITION_BYTES))
+    # Every optimiser iteration is a pass over the training input, so all cores share it.
+    parts = spark.sparkContext.defaultParallelism
     train = M.as_model_input(train).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     test = M.as_model_input(test).persist(StorageLevel.MEMORY_AND_DISK)
     return ModelInput(train, test, p.prep)
@@ -369,7 +364,7 @@ def smote_within_cv(spark: SparkSession, base_dir: str) -> DataFrame:
             "is_train", F.col("fold") != f
         ), "fold_scaled")
         resampled = materialize(oversample(scaled), "fold_oversampled")
-        prep.loadings, prep.explained = fit_pca(resampled, N_COMPONENTS)
+        prep.loadings, prep.explained = fit_pca(scaled.where("is_train"), N_COMPONENTS)
         fit_input = M.as_model_input(
             resampled.select("label", prep.project(F.col("features")).alias("features"))
         ).persist(StorageLevel.MEMORY_AND_DISK)
