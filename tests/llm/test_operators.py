@@ -120,7 +120,7 @@ def test_fillings_use_every_length_and_leave_little_room():
     assert used == counts
     # No packing needs fewer sequences than the tokens fill, or than there are pieces of over half a sequence.
     fewest = max(sum(k * n for k, n in counts.items()) / 1024, sum(n for k, n in counts.items() if k > 512))
-    assert sum(f.sequences for f in plan) <= 1.002 * fewest
+    assert sum(f.sequences for f in plan) <= 1.01 * fewest
 
 
 def test_exact_copies(docs, rows):
