@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
-    When the session names none and Spark runs in local mode, a fresh folder
-    is made for this session; on a cluster a missing setting is an error,
-    since a machine-local folder would not survive the loss of an executor.
+    When the session names none, a folder in its warehouse is used, which all
+    executors share as well.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="distresskit-")
-    sc.setCheckpointDir(local)
-    return local
+    folder = (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_shared").rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
