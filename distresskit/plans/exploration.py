@@ -8,7 +8,7 @@ junk, which rows were delivered twice, and how the ratios are distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -241,3 +241,23 @@ def profile_reports(spark: SparkSession, base_dir: str, out_dir: str | None = No
     finally:
         reports.unpersist()
     return summary
+
+
+def company_report_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each company's reports by fiscal year, with the change of the key ratios since the year before.
+
+    Reports are summed up by company and year first, so a company that files a
+    large share of all reports is a few rows by the time years are compared. A
+    change is null unless the year right before has a report and both means exist.
+    """
+    raw = read_table(spark, base_dir, "ratio_reports").where(F.col("company_id").isNotNull())
+    reports = ingest_reports(raw, KEY_RATIOS, ("company_id", "fiscal_year"))
+    years = reports.groupBy("company_id", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.min(F.when(F.col("label") == 1, F.col("horizon"))).cast("int").alias("years_to_bankruptcy"),
+        *[F.avg(c).alias(c) for c in KEY_RATIOS],
+    )
+    company = Window.partitionBy("company_id").orderBy("fiscal_year")
+    follows = F.lag("fiscal_year").over(company) == F.col("fiscal_year") - 1
+    changes = [(F.col(c), F.when(follows, F.col(c) - F.lag(c).over(company)).alias(f"{c}_change")) for c in KEY_RATIOS]
+    return years.select("company_id", "fiscal_year", "n_reports", "years_to_bankruptcy", *[x for pair in changes for x in pair])
