@@ -34,7 +34,7 @@ from distresskit.llm.frames import join_small
 from distresskit.session import materialize
 
 SHINGLE_WORDS = 5
-GROUP_ROWS = 1000  # of a shared block that are compared at once
+GROUP_ROWS = 1000  # sets of a shared block in one share
 
 _PROFILE = "doc_id long, n_shingles long, set_key binary, sketch binary, blocks array<long>"
 
@@ -173,6 +173,56 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(sides.mapInArrow(_similar, "a long, b long"), "similar-sets")
 
 
+def _near_hubs(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of ``hub`` and ``doc_id`` that sizes and sketches allow."""
+    pairs = rows.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    pairs = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+    return pairs.where("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)").mapInArrow(_close, "a long, b long")
+
+
+def _unsettled(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows of the blocks whose sets are still in several components.
+
+    Of blocks with the same sets, one is enough. Adds the largest component of
+    the block (``main``), one set of it (``hub``), and the number of sets
+    inside (``inner``) and outside it (``outer``).
+    """
+    rows = shared.select("doc_id", "block").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "doc_id"))
+    hashed = F.xxhash64("doc_id")
+    parts = rows.groupBy("block", "component").agg(
+        F.count("*").alias("n"),
+        F.max_by("doc_id", F.xxhash64("doc_id", "block")).alias("hub"),
+        F.sum(hashed.cast("decimal(20,0)")).alias("total"),
+        F.bit_xor(hashed).alias("parity"),
+    )
+    blocks = parts.groupBy("block").agg(
+        F.max(F.struct("n", "component", "hub")).alias("largest"),
+        F.sum("n").alias("sets"),
+        F.sum("total").alias("total"),
+        F.bit_xor("parity").alias("parity"),
+    ).where("largest.n < sets")
+    blocks = blocks.groupBy("sets", "total", "parity").agg(F.min(F.struct("block", "largest")).alias("first"))
+    blocks = blocks.select("first.block", F.col("first.largest.component").alias("main"), "first.largest.hub", F.col("first.largest.n").alias("inner"), F.expr("sets - first.largest.n").alias("outer"))
+    return materialize(rows.join(blocks, "block"), "similar-sets")
+
+
+def _cells(unsettled: DataFrame) -> DataFrame:
+    """Deal the sets of each block into shares, and pairs of shares into cells that are compared at once.
+
+    Sets of the largest component need comparing only with those outside it, so
+    each is copied once for every share of the others, which are mostly few.
+    """
+    inner, outer = (F.ceil(F.col(n) / GROUP_ROWS).cast("int") for n in ("inner", "outer"))
+    is_main = F.col("component") == F.col("main")
+    dealt = F.xxhash64("doc_id")
+    share = F.when(is_main, F.pmod(dealt, inner)).otherwise(inner + F.pmod(dealt, outer)).cast("int")
+    others = F.sequence(F.when(is_main, inner).otherwise(F.lit(0)), inner + outer - 1)
+    return unsettled.select("block", "doc_id", "component", share.alias("share"), F.explode(others).alias("other")).select(
+        "block", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high"), "share", "doc_id", "component"
+    )
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
@@ -189,8 +239,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     an empty result.
 
     First, the sets that share a block are all compared with the smallest of
-    them, which settles groups of copies in linear time; then only pairs that
-    share a block and are still in different groups are left to compare.
+    them, which settles groups of copies in linear time. Next, where a block
+    still spans several groups, sets outside its largest group are compared with
+    one member of that, another one in each block. Only pairs that share a block
+    and are still in different groups are then left to compare.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     profiles = materialize(texts.mapInArrow(_profile, _PROFILE), "similar-sets")
@@ -207,25 +259,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "similar-sets",
     )
     sketches = profiles.where("sketch is not null").select("doc_id", "n_shingles", "sketch").distinct()
-    stars = shared.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    stars = (
-        stars.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
-        .where("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)").mapInArrow(_close, "a long, b long")
-    )
-    links = _links(stars, texts)
-    components = connected_components(links)
-
-    labelled = shared.drop("hub").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = labelled.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x < y").select("block", F.ceil(F.col("n") / GROUP_ROWS).cast("int").alias("shares"))
-    open_rows = (
-        labelled.join(mixed, "block")
-        .withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .select("block", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high"), "share", "doc_id", "component")
-        .join(sketches, "doc_id")
-    )
-    group = ["block", "low", "high"]
-    more = open_rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(_across, "a long, b long").distinct()
+    links = _links(_near_hubs(shared.where("hub < doc_id"), sketches), texts)
+    unsettled = _unsettled(shared, connected_components(links))
+    links = links.union(_links(_near_hubs(unsettled.where("component != main"), sketches), texts))
+    unsettled = _unsettled(unsettled, connected_components(links))
+    cell = ["block", "low", "high"]
+    more = _cells(unsettled).join(sketches, "doc_id").repartition(*cell).sortWithinPartitions(*cell).mapInArrow(_across, "a long, b long").distinct()
     components = connected_components(links.union(_links(more, texts)))
 
     members = join_small(profiles.select("doc_id", "n_shingles", "set_key"), copies, "set_key", "left")
