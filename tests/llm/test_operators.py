@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from distresskit.llm import quality
+from distresskit.llm import quality, similar_sets
 from distresskit.llm.archives import read_archives, write_archives
 from distresskit.llm.decontamination import find_benchmark_items
 from distresskit.llm.exact_index import find_exact_copies, grow_directory
@@ -79,6 +79,19 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert {tuple(r) for r in near_duplicate_groups(docs).collect()} == {(i, len(s), root(i)) for i, s in sets.items()}
 
 
+def test_sets_of_different_groups_meet_in_one_cell(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "GROUP_ROWS", 2)
+    component = {i: 0 if i < 9 else 9 + i // 12 for i in range(15)}
+    rows = [(1, i, c, 0, 0, 9, 6) for i, c in component.items()]
+    unsettled = spark.createDataFrame(rows, "block long, doc_id long, component long, main long, hub long, inner long, outer long")
+    cells = defaultdict(lambda: defaultdict(list))
+    for r in similar_sets._cells(unsettled).collect():
+        cells[r.low, r.high][r.share].append(r.doc_id)
+    met = [tuple(sorted((i, j))) for (low, high), shares in cells.items() for i in shares[low] for j in shares[high] if low != high or i < j]
+    assert len(met) == len(set(met))
+    assert {(i, j) for i in component for j in component if i < j and component[i] != component[j]} <= set(met)
+
+
 def test_token_files_round_trip(spark, docs, rows, scratch_dir):
     tokenizer, expected, start = Tokenizer.from_file(default_tokenizer()), [], 0
     for i, t in sorted([*rows, rows[3]]):
