@@ -1,8 +1,14 @@
-"""Removing passages that several documents share, by hashes of consecutive sentences."""
+"""Removing passages that several documents share, by hashes of all their 25-word runs.
+
+Most runs stand in one document only, and comparing them all would move more
+data than the texts hold. So each run has a mark: the least hash of the shorter
+runs inside it. Neighbouring runs mostly have the same mark, and equal runs
+always do, so only runs whose mark is in several documents need comparing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,42 +18,42 @@ from pyspark.sql import functions as F
 from distresskit.llm.arrays import run_hashes, text_blocks, words
 from distresskit.session import materialize
 
-RUN_SENTENCES = 3
-SENTENCE_WORDS = 12  # longer sentences are cut after so many words
-LEAST_WORDS = 25  # of a repeated stretch; shorter ones stay
+LEAST_WORDS = 25  # of a repeated passage; shorter ones stay
+MARK_WORDS = 12
 
-_CLOSING = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 
+def _word_runs(offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text: the first byte of its words and, at last, its end; the hash of the run from each word on; its mark."""
+    hashes, first, _, before = words(offsets, data)
+    places = np.arange(max(0, len(hashes) - LEAST_WORDS + 1))
+    runs = run_hashes(hashes, places, places + LEAST_WORDS)
+    places = np.arange(max(0, len(hashes) - MARK_WORDS + 1))
+    marks, width, inside = run_hashes(hashes, places, places + MARK_WORDS), 1, LEAST_WORDS - MARK_WORDS + 1
+    while width < inside:  # the least of ``width`` hashes from each place on
+        step = min(width, inside - width)
+        marks = np.minimum(marks[:-step], marks[step:])
+        width += step
+    for a, b, end in zip(before[:-1].tolist(), before[1:].tolist(), offsets[1:]):
+        last = max(a, b - LEAST_WORDS + 1)
+        yield np.append(first[a:b], end), runs[a:last], marks[a:last]
 
-def _sentence_runs(offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text: the first byte and first word of its sentences, and a hash of each run of sentences.
 
-    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, and at a
-    line break. The arrays of sentences have one more entry, for the end.
-    """
-    hashes, first, last, before = words(offsets, data)
-    n = len(hashes)
-    starts = np.zeros(n + 1, bool)
-    starts[before] = True
-    if n:
-        lines = np.searchsorted(np.flatnonzero(data == 10), first)
-        starts[1:n] |= _CLOSING[data[last[:-1] - 1]] | (lines[1:] != lines[:-1])
-        place = np.arange(n)
-        starts[:n] |= (place - np.maximum.accumulate(np.where(starts[:n], place, 0))) % SENTENCE_WORDS == 0
-    sentence = np.flatnonzero(starts)
-    runs = run_hashes(hashes, sentence[:-RUN_SENTENCES], sentence[RUN_SENTENCES:]) if len(sentence) > RUN_SENTENCES else hashes[:0]
-    bounds = np.searchsorted(sentence, before)
-    first = np.append(first, len(data))
-    for (a, b), end in zip(zip(bounds[:-1].tolist(), bounds[1:].tolist()), offsets[1:]):
-        yield np.append(first[sentence[a:b]], end), sentence[a : b + 1], runs[a : max(a, b - RUN_SENTENCES + 1)]
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, offsets, data in text_blocks(batch.column("text")):
-            found = [np.unique(runs).view(np.int64) for _, _, runs in _sentence_runs(offsets, data)]
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(found)), lists], ["doc_id", "runs"])
+def _hash_lists(name: str, pick: Callable[[np.ndarray, np.ndarray, np.ndarray | None], np.ndarray]):
+    """For ``mapInArrow``: the distinct hashes that ``pick`` takes from each text's runs, marks and ``known`` hashes."""
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = batch.column("known") if "known" in batch.schema.names else None
+            for row, offsets, data in text_blocks(batch.column("text")):
+                found = [np.unique(pick(runs, marks, None if known is None else _hashes(known[row + i]))).view(np.int64) for i, (_, runs, marks) in enumerate(_word_runs(offsets, data))]
+                column = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(found)), column], ["doc_id", name])
+
+    return lists
+
+
+def _hashes(known: pa.ListScalar) -> np.ndarray:
+    return np.empty(0, np.uint64) if known.values is None else known.values.to_numpy(zero_copy_only=False).view(np.uint64)
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,15 +61,14 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = batch.column("earlier")
         for row, offsets, data in text_blocks(batch.column("text")):
             texts, removed = [], []
-            for i, (at, word, runs) in enumerate(_sentence_runs(offsets, data)):
-                known = earlier[row + i].values
-                repeated = np.ones(len(runs), bool)
-                repeated[np.unique(runs, return_index=True)[1]] = False  # within the text, the first one stays
-                if known is not None:
-                    repeated |= np.isin(runs, known.to_numpy(zero_copy_only=False).view(np.uint64))
+            for i, (at, runs, _) in enumerate(_word_runs(offsets, data)):
+                # Within the text, the first one stays; runs that overlap it are no copies of it.
+                _, first, which = np.unique(runs, return_index=True, return_inverse=True)
+                repeated = np.arange(len(runs)) - first[which] >= LEAST_WORDS
+                repeated |= np.isin(runs, _hashes(earlier[row + i]))
                 start = offsets[i]
                 text = data[start : offsets[i + 1]]
-                spans = _stretches(repeated, word) if repeated.any() else []
+                spans = _stretches(repeated) if repeated.any() else []
                 # Spans count code points: every byte but the continuation bytes 0x80 to 0xBF.
                 points = np.concatenate(([0], np.cumsum((text & 0xC0) != 0x80))) if spans else None
                 removed.append([{"start": int(points[at[a] - start]), "end": int(points[at[b] - start])} for a, b in spans])
@@ -80,24 +85,29 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _stretches(repeated: np.ndarray, word: np.ndarray) -> list[tuple[int, int]]:
-    """Sentences covered by repeated runs, as ranges; only those of enough words."""
-    covered = np.zeros(len(word) + 1, bool)
-    for k in range(RUN_SENTENCES):
-        covered[1 + k : 1 + k + len(repeated)] |= repeated
-    edges = np.flatnonzero(covered[1:] != covered[:-1]).reshape(-1, 2)
-    return [(a, b) for a, b in edges.tolist() if word[b] - word[a] >= LEAST_WORDS]
+def _stretches(repeated: np.ndarray) -> list[tuple[int, int]]:
+    """Words covered by repeated runs, as ranges."""
+    change = np.zeros(len(repeated) + LEAST_WORDS, np.int64)
+    change[: len(repeated)] += repeated
+    change[LEAST_WORDS:] -= repeated
+    covered = np.concatenate(([False], np.cumsum(change) > 0))
+    return np.flatnonzero(covered[1:] != covered[:-1]).reshape(-1, 2).tolist()
+
+
+def _in_several(hashes: DataFrame, name: str) -> DataFrame:
+    """Hashes that several documents have, with the smallest ``doc_id``."""
+    found = hashes.groupBy(name).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return materialize(found.where("first_id < last_id").drop("last_id"), "repeated-spans")
 
 
 def remove_repeated_spans(documents: DataFrame) -> DataFrame:
-    """Remove every passage that an earlier document has already.
+    """Remove every passage of 25 words or more that an earlier document has already.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are
-    ignored. Every run of three consecutive sentences is hashed, and the run
+    ignored. Every run of 25 words is hashed, wherever it begins, and the run
     stays only in the document with the smallest ``doc_id`` that has it, at its
-    first place there. Sentences covered by any other run go, if at least 25
-    words are covered in a row; so short common lines stay. Case and white
-    space make no difference.
+    first place there. Words covered by any other run go; so short common lines
+    stay. Case and white space make no difference.
 
     Returns every row: ``doc_id``, the ``text`` that is left, and ``removed``,
     the spans taken out, in code points of the whole text with the end
@@ -106,10 +116,11 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     lose only what they repeat themselves. An empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    runs = materialize(texts.where("doc_id is not null").mapInArrow(_runs, "doc_id long, runs array<long>"), "repeated-spans")
-    each = runs.select("doc_id", F.explode("runs").alias("run"))
-    shared = materialize(
-        each.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id").drop("last_id"), "repeated-spans"
-    )
-    earlier = each.join(shared, "run").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("run").alias("earlier"))
+    named = texts.where("doc_id is not null")
+    marks = materialize(named.mapInArrow(_hash_lists("marks", lambda runs, marks, _: marks), "doc_id long, marks array<long>"), "repeated-spans")
+    each_mark = marks.select("doc_id", F.explode("marks").alias("mark"))
+    known = each_mark.join(_in_several(each_mark, "mark"), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("known"))
+    compared = named.join(known, "doc_id").mapInArrow(_hash_lists("runs", lambda runs, marks, known: runs[np.isin(marks, known)]), "doc_id long, runs array<long>")
+    each = materialize(compared, "repeated-spans").select("doc_id", F.explode("runs").alias("run"))
+    earlier = each.join(_in_several(each, "run"), "run").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("run").alias("earlier"))
     return texts.join(earlier, "doc_id", "left").mapInArrow(_clean, "doc_id long, text string, removed array<struct<start: int, end: int>>")

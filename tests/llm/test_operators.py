@@ -164,6 +164,17 @@ def test_repeated_passage_stays_once(docs, rows):
             assert r.text.startswith(whole[:100]) and r.text.endswith(whole[-100:])
 
 
+def test_passage_goes_wherever_it_begins(spark):
+    passage = prose(51, 78).replace(".", "")
+    texts = [f"{prose(40 + k, 900 + k).replace('.', '')} first{k} {passage} last{k} {prose(30, 950 + k)}" for k in range(14)]
+    texts += ["ha " * 40, f"{passage} {prose(30, 990)} {passage}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_spans(docs).collect()}
+    assert found[0] == texts[0] and found[14] == texts[14]
+    assert all(found[k] == texts[k].replace(passage + " ", "") for k in range(1, 14))
+    assert found[15].strip() == prose(30, 990)
+
+
 def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     items = [prose(n, 300 + n) for n in (3, 5, 20, 40, 55)]
     texts = [f"{prose(30, 1)} {items[3].upper()}\n{prose(9, 2)}", items[1], edited(items[4], 1, 1), edited(items[4], 6, 1), f"{items[0]} {prose(80, 4)}", None, "", f"{items[2]} {items[3]}"]
