@@ -1,10 +1,10 @@
 """Finding benchmark items in documents, with Spark's own functions only.
 
-A leaked item shares word shingles with its document. Each shared shingle says
-where the item would begin, so a window of the item's length is laid there.
-Windows and items get a 64-bit SimHash of their words. Fingerprints that differ
-in at most 11 bits agree in at least one of 12 blocks of bits, so a join on the
-blocks finds all of them; the weighted similarity of the shingles then decides.
+A window that is similar to an item shares most of the item's word shingles. Of
+all windows as long as the item, one that begins with a shared shingle, or ends
+with the document, is the most similar: moving a window on past a shingle that
+isn't shared loses nothing. Only such windows with enough shared shingles are
+compared, so none that is similar enough is missed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from distresskit.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 11  # bits
 
 
 def _words(text: str) -> Column:
@@ -32,24 +31,6 @@ def _shingles(words: str) -> Column:
     return F.when(F.size(words) >= SHINGLE_WORDS, found)
 
 
-def _simhash(words: str) -> Column:
-    """Each bit is the one that most word hashes have there."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-
-    def with_bit(value: Column, bit: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
-        return value.bitwiseOR(F.when(2 * ones > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), with_bit)
-
-
-def _blocks(simhash: str) -> Column:
-    """The fingerprint's bits in ``RADIUS + 1`` blocks, each with its number."""
-    edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    bits = [F.shiftrightunsigned(simhash, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:])]
-    return F.array(*(x * 16 + k for k, x in enumerate(bits)))
-
-
 def _weights(shingles: str) -> Column:
     """How often each distinct shingle occurs."""
     distinct = F.array_distinct(shingles)
@@ -65,14 +46,23 @@ def _similarity(a: str, b: str) -> Column:
     return total(keys, F.least) / total(keys, F.greatest)
 
 
+def _first_words(shared: str, places: str, length: str) -> Column:
+    """Where windows of ``length`` shingles begin that hold enough of the ``shared`` places, which are in order."""
+    enough = F.greatest(F.lit(1), F.floor(SIMILARITY * F.col(length))).cast("int")
+    at_edge = F.col(places) - F.col(length)
+    inside = F.filter(shared, lambda at, i: (at < at_edge) & (F.get(shared, i + enough - 1) < at + F.col(length)))
+    return F.when((F.size(shared) >= enough) & (at_edge >= 0), F.concat(inside, F.array(at_edge)))
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find the documents that contain benchmark items, whole or nearly so.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored. An item is found where a window of as
-    many words has a weighted shingle similarity of at least 0.8 with it; case
-    and white space make no difference. Items of fewer than five words are too
-    short to be told from common phrases and are never found. Null and empty
+    many words has a weighted shingle
+    similarity of at least 0.8 with it; case and white space make no difference.
+    Items of fewer than five words are too short to be told from common phrases
+    and are never found. Null and empty
     texts match nothing; repeated rows count once, and rows without an id are
     left out. With either table empty the result is empty.
 
@@ -81,29 +71,29 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """
     items = materialize(
         benchmark.where("item_id is not null").select("item_id", _words("text").alias("words")).distinct()
-        .select("item_id", "words", F.size("words").alias("n_words"), _shingles("words").alias("shingles")).where("shingles is not null")
-        .select("item_id", "n_words", "shingles", _simhash("words").alias("simhash"), _weights("shingles").alias("weights")),
+        .select("item_id", F.xxhash64("words").alias("version"), _shingles("words").alias("shingles")).where("shingles is not null")
+        .select("item_id", "version", F.size("shingles").alias("length"), _weights("shingles").alias("weights")),
         "decontamination",
     )
-    anchors = items.select("n_words", F.posexplode("shingles").alias("place", "shingle")).distinct()
+    anchors = items.select("item_id", "version", "length", F.explode(F.map_keys("weights")).alias("shingle"))
     texts = documents.where("doc_id is not null").select("doc_id", _words("text").alias("words"))
-    hits = texts.select("doc_id", F.posexplode(_shingles("words")).alias("at", "shingle")).join(anchors, "shingle")
+    places = F.greatest(F.lit(1), F.size("words") - (SHINGLE_WORDS - 1))
+    hits = texts.select("doc_id", places.alias("places"), F.posexplode(_shingles("words")).alias("at", "shingle")).join(anchors, "shingle")
     starts = materialize(
-        hits.where("at >= place").select("doc_id", "n_words", (F.col("at") - F.col("place")).alias("first_word")).distinct()
-        .groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "first_word")).alias("starts")),
+        hits.groupBy("doc_id", "places", "item_id", "version", "length").agg(F.sort_array(F.collect_set("at")).alias("shared"))
+        .select("doc_id", F.struct("item_id", "version", "length", _first_words("shared", "places", "length").alias("first_words")).alias("start"))
+        .where("size(start.first_words) > 0").groupBy("doc_id").agg(F.collect_list("start").alias("starts")),
         "decontamination",
     )
     windows = (
-        join_small(texts, starts, "doc_id").select("doc_id", "words", F.explode("starts").alias("s")).where("s.first_word + s.n_words <= size(words)")
-        .select("doc_id", "s.n_words", "s.first_word", F.slice("words", F.col("s.first_word") + 1, F.col("s.n_words")).alias("words"))
-        .select("doc_id", "n_words", "first_word", _simhash("words").alias("window_hash"), _shingles("words").alias("window_shingles"))
+        join_small(texts, starts, "doc_id").select("doc_id", _shingles("words").alias("shingles"), F.explode("starts").alias("s"))
+        .select("doc_id", "shingles", "s.item_id", "s.version", "s.length", F.explode("s.first_words").alias("first_word"))
+        .select("doc_id", "item_id", "version", "first_word", F.slice("shingles", F.col("first_word") + 1, F.col("length")).alias("window_shingles"))
     )
-    near = (
-        windows.withColumn("block", F.explode(_blocks("window_hash")))
-        .join(items.select("item_id", "n_words", "simhash", "weights", F.explode(_blocks("simhash")).alias("block")), ["n_words", "block"])
-        .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("window_hash"))) <= RADIUS)
-        .dropDuplicates(["doc_id", "item_id", "first_word"])
+    scored = (
+        windows.join(items.select("item_id", "version", "weights"), ["item_id", "version"])
+        .withColumn("window_weights", _weights("window_shingles")).withColumn("similarity", _similarity("window_weights", "weights"))
     )
-    scored = near.withColumn("window_weights", _weights("window_shingles")).withColumn("similarity", _similarity("window_weights", "weights"))
-    best = scored.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("first_word"))).alias("best"))
+    # Filtered after the aggregation: before it, Spark would work out the weights anew for every shingle.
+    best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("first_word"))).alias("best")).where(F.col("best.similarity") >= SIMILARITY)
     return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("first_word"))

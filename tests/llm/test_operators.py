@@ -185,6 +185,13 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark):
     assert {r.first_word for r in found if r.doc_id == 0} == {30}
 
 
+def test_benchmark_items_with_other_last_words_are_found(spark):
+    items = [prose(50, 1000 + k) for k in range(60)]
+    texts = [f"{prose(9, k)} {item.rsplit(' ', 5)[0]} {prose(20, 2000 + k)}" for k, item in enumerate(items)]
+    found = find_benchmark_items(*(spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for name, x in (("doc_id", texts), ("item_id", items))))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(60)}
+
+
 def test_personal_data(spark):
     text = "é mail a@b.c_x@d.org, card 4111 1111 1111 1111 or 4111 1111 1111 1112, ip 10.0.0.255 not 10.0.0.256, tel +49 (30) 123-4567; IBAN DE89 3704 0044 0532 0130 00"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "a" * 50_000 + "@"), (4, "1" * 50_000)], "doc_id long, text string")
