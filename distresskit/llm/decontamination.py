@@ -49,9 +49,9 @@ def _similarity(a: str, b: str) -> Column:
 def _first_words(shared: str, places: str, length: str) -> Column:
     """Where windows of ``length`` shingles begin that hold enough of the ``shared`` places, which are in order."""
     enough = F.greatest(F.lit(1), F.floor(SIMILARITY * F.col(length))).cast("int")
-    at_edge = F.col(places) - F.col(length)
+    at_edge = F.greatest(F.lit(0), F.col(places) - F.col(length))
     inside = F.filter(shared, lambda at, i: (at < at_edge) & (F.get(shared, i + enough - 1) < at + F.col(length)))
-    return F.when((F.size(shared) >= enough) & (at_edge >= 0), F.concat(inside, F.array(at_edge)))
+    return F.when(F.size(shared) >= enough, F.concat(inside, F.array(at_edge)))
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored. An item is found where a window of as
-    many words has a weighted shingle
+    many words, or the whole of a shorter document, has a weighted shingle
     similarity of at least 0.8 with it; case and white space make no difference.
     Items of fewer than five words are too short to be told from common phrases
     and are never found. Null and empty

@@ -192,6 +192,15 @@ def test_benchmark_items_with_other_last_words_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(60)}
 
 
+def test_benchmark_items_are_found_at_the_edges_of_documents(spark):
+    item = prose(30, 310)
+    without_first, without_last = item.split(" ", 1)[1], item.rsplit(" ", 1)[0]
+    texts = [f"{without_first} {prose(20, 1)}", f"{prose(20, 2)} {without_last}", without_first, without_last]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {0, 1, 2, 3}
+
+
 def test_personal_data(spark):
     text = "é mail a@b.c_x@d.org, card 4111 1111 1111 1111 or 4111 1111 1111 1112, ip 10.0.0.255 not 10.0.0.256, tel +49 (30) 123-4567; IBAN DE89 3704 0044 0532 0130 00"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "a" * 50_000 + "@"), (4, "1" * 50_000)], "doc_id long, text string")
