@@ -25,10 +25,10 @@ def _words(text: str) -> Column:
 
 
 def _shingles(words: str) -> Column:
-    """A hash of the five words from each place on; null where fewer are left."""
+    """A hash of the five words from each place on; of all words where there are fewer, and null without any."""
     places = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
     found = F.transform(places, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
-    return F.when(F.size(words) >= SHINGLE_WORDS, found)
+    return F.when(F.size(words) >= SHINGLE_WORDS, found).when(F.size(words) > 0, F.array(F.xxhash64(words)))
 
 
 def _weights(shingles: str) -> Column:
@@ -61,8 +61,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     ``text``; other columns are ignored. An item is found where a window of as
     many words, or the whole of a shorter document, has a weighted shingle
     similarity of at least 0.8 with it; case and white space make no difference.
-    Items of fewer than five words are too short to be told from common phrases
-    and are never found. Null and empty
+    Items of fewer than five words are too short to be told from common phrases,
+    so they are found only in documents that hold nothing else. Null and empty
     texts match nothing; repeated rows count once, and rows without an id are
     left out. With either table empty the result is empty.
 

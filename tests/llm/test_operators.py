@@ -201,6 +201,12 @@ def test_benchmark_items_are_found_at_the_edges_of_documents(spark):
     assert {r.doc_id for r in found} == {0, 1, 2, 3}
 
 
+def test_short_benchmark_items_are_found_as_whole_documents(spark):
+    docs = spark.createDataFrame([(1, "Name the\nriver"), (2, "name the river now"), (3, "so name the river of this town")], "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame([(1, "name the river")], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(1, 1, 1.0)]
+
+
 def test_personal_data(spark):
     text = "é mail a@b.c_x@d.org, card 4111 1111 1111 1111 or 4111 1111 1111 1112, ip 10.0.0.255 not 10.0.0.256, tel +49 (30) 123-4567; IBAN DE89 3704 0044 0532 0130 00"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "a" * 50_000 + "@"), (4, "1" * 50_000)], "doc_id long, text string")
