@@ -40,11 +40,14 @@ OTHER_NAMES = frozenset(
 )
 
 # Elements that never show text, elements that hold blocks, and those that are blocks themselves.
-_HIDDEN = "script|style|noscript|template|head|svg|iframe|object|textarea|select"
+# All that a head may hold is hidden by itself; anything else begins the body, with or without </head>.
+_HIDDEN = "script|template|svg|iframe|object|textarea|select"
+_HIDDEN_IN_HEAD = "title|style|noscript"  # without an end tag of their own, they end with the head
 _HOLDERS = frozenset("html body div section article main nav header footer aside ul ol dl table tbody thead tfoot tr form fieldset figure blockquote details dialog menu search address".split())
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre figcaption caption summary legend label button option hr".split())
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})(?=[\s/>])[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*+(?<=/)>|<({_HIDDEN})(?=[\s/>])[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    rf"|<({_HIDDEN_IN_HEAD})(?=[\s/>])[^>]*+(?:>|\Z).*?(?:</\2\s*>|(?=</head\s*>)|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<[a-zA-Z/!?][^>]*+(?:>|\Z)""",
     re.S | re.I,
 )
@@ -88,12 +91,12 @@ def leaf_blocks(page: str) -> list[Block]:
             parts.append(page[at : m.start()])
             linked += (m.start() - at) * bool(links)
         at = m.end()
-        if m[1]:
+        if m[1] or m[2]:
             close()
             continue
-        if not m[3]:
+        if not m[4]:
             continue
-        name, ending = m[3].lower(), bool(m[2])
+        name, ending = m[4].lower(), bool(m[3])
         if name == "a":
             links = not ending
         elif name == "br":
@@ -102,7 +105,7 @@ def leaf_blocks(page: str) -> list[Block]:
             close()
             tag, links = "", 0
             if not ending:
-                around.append(_names(name, m[4]))
+                around.append(_names(name, m[5]))
             elif any(x[0] == name for x in around):
                 while around.pop()[0] != name:
                     pass

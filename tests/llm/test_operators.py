@@ -16,7 +16,7 @@ from distresskit.llm.archives import read_archives, write_archives
 from distresskit.llm.decontamination import find_benchmark_items
 from distresskit.llm.exact_index import find_exact_copies, grow_directory
 from distresskit.llm.packing import pack_documents, plan_fillings
-from distresskit.llm.page_text import extract_main_text
+from distresskit.llm.page_text import extract_main_text, leaf_blocks
 from distresskit.llm.personal_data import find_personal_data, luhn, mod_97
 from distresskit.llm.repeated_spans import remove_repeated_spans
 from distresskit.llm.similar_sets import near_duplicate_groups
@@ -249,6 +249,13 @@ def test_main_text_of_unfamiliar_pages(spark, sf001):
     assert found[-2].text == found[-3].text == "" and found[-1].n_chars == len(found[-1].text)
 
 
+def test_page_goes_on_after_an_open_head_and_an_empty_drawing():
+    head = '<html><head><meta charset="utf-8"><title>t</title><style>p { }</style><script>var a = "<p>";</script>'
+    for body in ("<body><p>One</p><p>Two</p>", "<p>One</p><p>Two</p>", "</head><body><p>One</p><p>Two</p></body></html>"):
+        assert [b.text for b in leaf_blocks(head + body)] == ["One", "Two"]
+    assert [b.text for b in leaf_blocks('<head><title>t</head><p>One <svg class="icon" /> more</p><svg><text>no</text></svg><p>Two</p>')] == ["One more", "Two"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
