@@ -48,11 +48,11 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         start = end
 
 
-@lru_cache(maxsize=1)
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
-    """A random code for each byte, A-Z as a-z; which bytes separate words (space, 0x09 to 0x0D)."""
+@lru_cache(maxsize=2)
+def _byte_tables(fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A random code for each byte, A-Z as a-z if asked; which bytes separate words (space, 0x09 to 0x0D)."""
     lower = np.arange(256)
-    lower[65:91] += 32
+    lower[65:91] += 32 * fold_case
     codes = mix((lower.astype(np.uint64) + np.uint64(1)) * _ODD)
     separates = np.zeros(256, bool)
     separates[[0x20, *range(0x09, 0x0E)]] = True
@@ -80,9 +80,21 @@ _BYTE_POWERS = _Powers(0x5851F42D4C957F2D)
 _WORD_POWERS = _Powers(0x2545F4914F6CDD1D)
 
 
-def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a block: their hashes, first and end byte, and the number of words before each text."""
-    codes, separates = _byte_tables()
+def byte_run_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Hash of each run of bytes ``data[first:last]``, the same wherever the run stands."""
+    codes, _ = _byte_tables(fold_case)
+    up, down = _BYTE_POWERS.get(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * up[: len(data)], out=total[1:])
+    return mix((total[last] - total[first]) * down[first])
+
+
+def words(offsets: np.ndarray, data: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a block: their hashes, first and end byte, and the number of words before each text.
+
+    A word hashes alike in upper and lower case, unless ``fold_case`` is false.
+    """
+    _, separates = _byte_tables()
     if not len(data):
         none = np.empty(0, np.int64)
         return none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64)
@@ -97,11 +109,7 @@ def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray
     inner = cuts[cuts > 0]
     ends[inner] = inside[inner - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = _BYTE_POWERS.get(len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * up, out=total[1:])
-    hashes = mix((total[last] - total[first]) * down[first])
-    return hashes, first, last, np.searchsorted(first, offsets)
+    return byte_run_hashes(data, first, last, fold_case), first, last, np.searchsorted(first, offsets)
 
 
 def run_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

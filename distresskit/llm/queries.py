@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from distresskit.llm.archives import read_archives, write_archives
 from distresskit.llm.decontamination import find_benchmark_items
 from distresskit.llm.exact_index import find_exact_copies
+from distresskit.llm.frames import BROADCAST_ROWS
 from distresskit.llm.packing import pack_documents
 from distresskit.llm.page_text import extract_main_text
 from distresskit.llm.personal_data import find_personal_data
 from distresskit.llm.quality import score_quality
 from distresskit.llm.repeated_spans import remove_repeated_spans
+from distresskit.llm.rule_cascade import apply_rules, n_dup_lines, n_repeat_words, n_symbols, n_words, word_chars
 from distresskit.llm.similar_sets import near_duplicate_groups
+from distresskit.llm.source_divergence import source_divergence
 from distresskit.llm.token_files import read_token_files, with_checksum, write_token_files
 from distresskit.llm.tokens import default_tokenizer
-from distresskit.session import run_dir
+from distresskit.llm.vector_codes import code_text, codebooks_digest, compress_vectors
+from distresskit.session import materialize, run_dir
 from distresskit.sources.tables import read_table
 
 
@@ -91,3 +95,24 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of each page."""
     return extract_main_text(read_table(spark, base_dir, "pages"))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of words, symbols and repetition in each document, and whether the quality rules keep it."""
+    judged = apply_rules(read_table(spark, base_dir, "documents"), measures=(n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("kept")).select(*judged.columns[:-1], "base_failed", "kept")
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that mark each source."""
+    return source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A short code for each embedding, its error, and the error of all embeddings with its label."""
+    coded, codebooks = compress_vectors(read_table(spark, base_dir, "embeddings"))
+    coded = materialize(coded, "vector-codes")
+    by_label = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of"), "vector-codes")
+    both = coded.join(F.broadcast(by_label) if by_label.count() <= BROADCAST_ROWS else by_label, F.col("label").eqNullSafe(F.col("of")))
+    return both.select("vec_id", code_text(F.col("codes")).alias("code"), "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
