@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from distresskit.llm.frames import join_small
-from distresskit.llm.tokens import encoded_blocks
+from distresskit.llm.tokens import encoded_blocks, releasing_encoder
 from distresskit.session import materialize
 
 
@@ -129,7 +129,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
     ``length``, ``doc_tokens``, ``sequence_id`` and ``offset`` (where it stands)
     and its ``tokens``, as little-endian 32-bit integers. The pieces of a sequence follow each other without gaps.
     """
-    pieces = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut(tokenizer, end_id, capacity), _PIECES), "packing")
+    pieces = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing_encoder(_cut(tokenizer, end_id, capacity), tokenizer), _PIECES), "packing")
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ranks = materialize(
         pieces.groupBy("length", "part").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "packing"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from distresskit.llm.frames import join_small
-from distresskit.llm.tokens import encoded_blocks
+from distresskit.llm.tokens import encoded_blocks, releasing_encoder
 
 _FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, tokens array<int>"
 
@@ -49,7 +49,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
     ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     (
-        ordered.mapInArrow(encode, _FILE_SCHEMA)
+        ordered.mapInArrow(releasing_encoder(encode, tokenizer), _FILE_SCHEMA)
         .write.option("parquet.enable.dictionary", "true")
         .option("parquet.block.size", str(row_group_bytes))
         .option("parquet.page.row.count.limit", str(page_rows))

@@ -8,11 +8,12 @@ words not seen before. Results equal encoding texts whole, several times as fast
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, wraps
 from itertools import chain, repeat
 from operator import attrgetter
 
@@ -136,6 +137,11 @@ class TextEncoder:
             self.pieces.first = np.append(self.pieces.first, self.pieces.first[-1] + 1)
         return self.pieces.known[key]
 
+    def forget(self) -> None:
+        """Drop all that was remembered of earlier texts."""
+        self.pieces.clear()
+        self.words.clear()
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and where each text begins, with the end."""
         for table, most in ((self.pieces, PIECES_KEPT), (self.words, WORDS_KEPT)):
@@ -165,6 +171,27 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def releasing_encoder(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Wrap a task that encodes texts, so that its worker forgets the pieces it has learnt when the task ends.
+
+    Spark keeps workers for later tasks, which may do something else and need the room.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(batches)
+        finally:
+            if encoder.cache_info().currsize:
+                encoder(path).forget()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+
+    return run
+
+
 def encoded_blocks(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Encode a column block by block: (first row, ids, where each text begins and the end). Null counts as empty."""
     for row, offsets, _ in text_blocks(texts, BLOCK_BYTES):
