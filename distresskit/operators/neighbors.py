@@ -1,170 +1,304 @@
 """k nearest neighbours among a set of points, exact or approximate.
 
-Both searches run one engine, a block nested-loop join: reference points of a
-cell are hashed into blocks of at most ``block_size`` points, and query points
-that probe the cell likewise. Each (cell, query block, reference block) is one
-co-grouped task that computes exact Euclidean distances in NumPy and emits only
-its local top ``k`` per query point, so no task holds more than two blocks and
-no step materialises all pairs as rows. The local lists are then merged per
-point (at most ``k`` rows per block) into the final top ``k``.
-
-* Exact search: a single cell holds every point, so every pair of blocks is
-  compared.
-* Approximate search: MLlib k-means splits the points into cells of about
-  ``cell_size`` points, and each point searches only its ``probes`` nearest
-  cells.
-
-Ties in distance go to the smaller horizon, then the smaller id; a point is
-never its own neighbour, but an identical twin is.
+Both searches cut space with random hyperplanes. A cut goes through the median
+of the points it divides, so both halves hold equally many points, however
+heavy the tails and however many points are equal (a tiny hash-based shift
+tells equal points apart). The first cuts are learned from a bounded sample.
+
+* Exact search: each point first looks within its own block. Its k-th distance
+  there bounds how far its neighbours can be, and the distances between blocks
+  and a few pivots show which other blocks lie beyond that bound; only the rest
+  are searched.
+* Approximate search: several independent trees of cuts, each searched only
+  within its last cells. The work grows with the number of points times
+  ``trees * cell_size``.
+
+Tasks compare bounded blocks with matrix products and give back at most ``k``
+neighbours a point, so no step makes all pairs as rows. Ties in distance go to
+the smaller horizon, then the smaller id; a point is never its own neighbour,
+but an identical twin is.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-NEIGHBOUR_SCHEMA = T.StructType(
-    [
-        T.StructField("horizon", T.IntegerType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("nb_horizon", T.IntegerType()),
-        T.StructField("nb_id", T.LongType()),
-        T.StructField("distance", T.DoubleType()),
-    ]
-)
-
-
-def _local_top_k(k: int):
-    def top(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or r.empty:
-            return pd.DataFrame({f.name: [] for f in NEIGHBOUR_SCHEMA.fields})
-        qx = np.vstack(q["features"].to_numpy()).astype("float64")
-        rx = np.vstack(r["r_features"].to_numpy()).astype("float64")
-        qh, qi = q["horizon"].to_numpy(), q["id"].to_numpy()
-        rh, ri = r["r_horizon"].to_numpy(), r["r_id"].to_numpy()
-        dim = rx.shape[1]
-        chunk = max(1, (1 << 22) // max(1, len(rx) * dim))
-        out_h, out_i, out_nh, out_ni, out_d = [], [], [], [], []
-        for s in range(0, len(qx), chunk):
-            diff = qx[s:s + chunk, None, :] - rx[None, :, :]
-            d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-            self_pair = (qh[s:s + chunk, None] == rh[None, :]) & (qi[s:s + chunk, None] == ri[None, :])
-            d[self_pair] = np.inf
-            kk = min(k, d.shape[1])
-            kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-            for row in range(d.shape[0]):
-                cand = np.nonzero(d[row] <= kth[row])[0]
-                cand = cand[np.isfinite(d[row, cand])]
-                order = np.lexsort((ri[cand], rh[cand], d[row, cand]))[:k]
-                sel = cand[order]
-                out_h.extend([qh[s + row]] * len(sel))
-                out_i.extend([qi[s + row]] * len(sel))
-                out_nh.extend(rh[sel].tolist())
-                out_ni.extend(ri[sel].tolist())
-                out_d.extend(d[row, sel].tolist())
-        return pd.DataFrame(
-            {"horizon": out_h, "id": out_i, "nb_horizon": out_nh, "nb_id": out_ni, "distance": out_d}
-        )
 
-    return top
+from distresskit.session import materialize
+
+NEIGHBOURS = "horizon int, id bigint, nb_horizon int, nb_id bigint, distance double"
+SAMPLE_POINTS = 20_000
+MOST_CUTS = 12  # cuts in a row that are learned from the sample, so at most 4,096 blocks
+ROWS_AT_ONCE = 512
+TWINS_APART = 1e-9
+_SPARE = 12  # candidates beyond k whose exact distance is computed
 
 
-def _block_knn(queries: DataFrame, refs: DataFrame, k: int, block_size: int) -> DataFrame:
-    """Top ``k`` among ``refs`` for each query row, searching only the query's cells.
+def nearest(points: np.ndarray, refs: np.ndarray, k: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes and distances of the ``k`` nearest ``refs`` of each point, ties in order of index.
 
-    ``queries``: horizon, id, features, cell (one row per probed cell).
-    ``refs``: horizon, id, features, cell (its home cell).
+    ``own`` is the index of each point among the refs, -1 if it is not there.
+    Where there are fewer than ``k`` others, distances are filled with infinity.
+
+    A matrix product finds candidates; their distances are then computed
+    directly, and rows in which rounding could hide a neighbour are done in full.
     """
-    def blocks(n):
-        return F.greatest(F.lit(1), F.ceil(n / F.lit(block_size))).cast("int")
-
-    q_sizes = queries.groupBy("cell").agg(F.count(F.lit(1)).alias("_nq"))
-    r_sizes = refs.groupBy("cell").agg(F.count(F.lit(1)).alias("_nr"))
-    sizes = q_sizes.join(r_sizes, "cell").select("cell", blocks(F.col("_nq")).alias("_qb_n"),
-                                                 blocks(F.col("_nr")).alias("_rb_n"))
-    key_hash = F.xxhash64("horizon", "id")
-    q = (
-        queries.join(sizes, "cell")
-        .withColumn("qb", F.pmod(key_hash, F.col("_qb_n")).cast("int"))
-        .withColumn("rb", F.explode(F.sequence(F.lit(0), F.col("_rb_n") - 1)))
-        .select("cell", "qb", "rb", "horizon", "id", "features")
-    )
-    # The reference side gets its own column names: in the exact search both
-    # sides come from the same frame, and co-grouping needs distinct columns.
-    r = (
-        refs.select(F.col("cell").alias("r_cell"), F.col("horizon").alias("r_horizon"),
-                    F.col("id").alias("r_id"), F.col("features").alias("r_features"))
-        .join(sizes.withColumnRenamed("cell", "r_cell"), "r_cell")
-        .withColumn("rb", F.pmod(F.xxhash64("r_horizon", "r_id"), F.col("_rb_n")).cast("int"))
-        .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("_qb_n") - 1)))
-        .select("r_cell", "qb", "rb", "r_horizon", "r_id", "r_features")
-    )
-    local = (
-        q.groupBy("cell", "qb", "rb")
-        .cogroup(r.groupBy("r_cell", "qb", "rb"))
-        .applyInPandas(_local_top_k(k), NEIGHBOUR_SCHEMA)
-    )
-    # At most k rows per point and block reach this window.
+    k = min(k, len(refs))
+    found, distance = np.empty((len(points), k), np.int64), np.empty((len(points), k))
+    squares = (refs * refs).sum(1)
+    for first in range(0, len(points), ROWS_AT_ONCE):
+        rows = slice(first, first + ROWS_AT_ONCE)
+        x = points[rows]
+        sizes = (x * x).sum(1)
+        rough = sizes[:, None] + squares - 2 * x @ refs.T
+        here = np.arange(len(x))
+        if own is not None:
+            inside = own[rows] >= 0
+            rough[here[inside], own[rows][inside]] = np.inf
+        m = min(k + _SPARE, len(refs))
+        able = np.sort(np.argpartition(rough, m - 1, axis=1)[:, :m], axis=1)
+
+        def exact(able: np.ndarray, x: np.ndarray, rough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            d = np.sqrt(((x[:, None, :] - refs[able]) ** 2).sum(2))
+            d[np.isinf(np.take_along_axis(rough, able, 1))] = np.inf
+            order = np.argsort(d, axis=1, kind="stable")[:, :k]
+            return np.take_along_axis(able, order, 1), np.take_along_axis(d, order, 1)
+
+        found[rows], distance[rows] = exact(able, x, rough)
+        if m < len(refs):
+            error = 1e-11 * (sizes + squares.max())
+            unsure = np.flatnonzero(np.take_along_axis(rough, able, 1).max(1) <= distance[rows][:, -1] ** 2 + error)
+            for i in unsure:
+                found[first + i], distance[first + i] = (a[0] for a in exact(np.arange(len(refs))[None], x[i : i + 1], rough[i : i + 1]))
+    return found, distance
+
+
+def _direction(x: np.ndarray, rng: np.random.Generator, tries: int = 8) -> np.ndarray:
+    """A direction between two of the points along which the points lie far from their median."""
+    some = x[rng.integers(len(x), size=min(len(x), 256))]
+    best, far = np.zeros(x.shape[1]), -1.0
+    for a, b in rng.integers(len(some), size=(tries, 2)):
+        along = some[a] - some[b]
+        length = np.linalg.norm(along)
+        if length > 0:
+            place = some @ (along / length)
+            apart = abs(place - np.median(place))
+            spread = np.minimum(apart, 3 * np.median(apart)).mean()  # a few far points don't count for more
+            if spread > far:
+                best, far = along / length, spread
+    return best
+
+
+def _places(x: np.ndarray, noise: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    place = (x * direction).sum(1)
+    return place + noise * TWINS_APART * (1 + abs(place))
+
+
+def learn_cuts(x: np.ndarray, noise: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Directions and places of ``2**depth - 1`` cuts; cut ``i`` is followed by ``2i + 1`` and ``2i + 2``."""
+    directions, middles = np.zeros(((1 << depth) - 1, x.shape[1])), np.zeros((1 << depth) - 1)
+    members = {0: np.arange(len(x))}
+    for cut in range(len(middles)):
+        own = members.pop(cut)
+        if len(own):
+            directions[cut] = _direction(x[own], rng)
+            place = _places(x[own], noise[own], directions[cut])
+            middles[cut] = np.median(place)
+            below = place < middles[cut]
+            members[2 * cut + 1], members[2 * cut + 2] = own[below], own[~below]
+        else:
+            members[2 * cut + 1] = members[2 * cut + 2] = own
+    return directions, middles
+
+
+def cells_of(x: np.ndarray, noise: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The cell that each point falls into, from 0."""
+    directions, middles = cuts
+    at = np.zeros(len(x), np.int64)
+    for _ in range(len(middles).bit_length()):
+        at = 2 * at + 1 + (_places(x, noise, directions[at]) >= middles[at])
+    return at - len(middles)
+
+
+def halve(x: np.ndarray, noise: np.ndarray, size: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Cut points into halves until none has more than ``size``; yields their indexes."""
+    waiting = [np.arange(len(x))]
+    while waiting:
+        own = waiting.pop()
+        if len(own) <= size:
+            yield own
+            continue
+        order = own[np.argsort(_places(x[own], noise[own], _direction(x[own], rng)), kind="stable")]
+        waiting += [order[: len(own) // 2], order[len(own) // 2 :]]
+
+
+def _matrix(lists: pd.Series) -> np.ndarray:
+    return np.vstack(lists.to_numpy()).astype(np.float64)
+
+
+def _with_noise(points: DataFrame) -> DataFrame:
+    """Points with a number in [-1, 1) that only their key decides."""
+    return points.select("horizon", "id", "features", (F.xxhash64("horizon", "id") / float(1 << 63)).alias("noise"))
+
+
+def _sampled(points: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and noise of about ``SAMPLE_POINTS`` points at most, chosen by key."""
+    share = min(1.0, SAMPLE_POINTS / n)
+    some = points.where(F.pmod(F.xxhash64("id", "horizon"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("horizon", "id").toPandas()
+    return (_matrix(some["features"]), some["noise"].to_numpy()) if len(some) else (np.zeros((0, 1)), np.zeros(0))
+
+
+def _count(points: DataFrame, k: int) -> int:
+    n = points.count()
+    if n <= k:
+        raise ValueError(f"need more than {k} points for {k} neighbours, got {n}")
+    return n
+
+
+def _cuts_for(n: int, size: int) -> int:
+    """How many cuts in a row leave about ``size`` points."""
+    return min(MOST_CUTS, max(0, int(np.ceil(np.log2(n / size)))))
+
+
+def _rows(keys: pd.DataFrame, refs: pd.DataFrame, found: np.ndarray, distance: np.ndarray) -> pd.DataFrame:
+    """A row for each point and neighbour."""
+    point, slot = np.nonzero(np.isfinite(distance))
+    nb = found[point, slot]
+    return pd.DataFrame({
+        "horizon": keys["horizon"].to_numpy()[point], "id": keys["id"].to_numpy()[point],
+        "nb_horizon": refs["horizon"].to_numpy()[nb], "nb_id": refs["id"].to_numpy()[nb], "distance": distance[point, slot],
+    })
+
+
+def _best(lists: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of all neighbours found for each point."""
     order = Window.partitionBy("horizon", "id").orderBy("distance", "nb_horizon", "nb_id")
-    return (
-        local.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("horizon", "id", "rank", "nb_horizon", "nb_id", "distance")
-    )
+    ranked = lists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("horizon", "id", "rank", "nb_horizon", "nb_id", "distance")
+
+
+def approx_knn(points: DataFrame, k: int = 5, cell_size: int = 1024, trees: int = 12, seed: int = 42) -> DataFrame:
+    """Approximate ``k`` nearest neighbours; the distances given are exact.
+
+    ``points``: horizon, id, features (array of doubles). Every point is
+    compared with the at most ``cell_size - 1`` others of its cell in each tree.
+    Larger cells or more trees find more of the true neighbours.
+    """
+    n = _count(points, k)
+    cell_size = max(cell_size, 2 * k + 2)  # halves keep more than k points
+    points = _with_noise(points)
+    x, noise = _sampled(points, n)
+    depth = _cuts_for(n, 4 * cell_size)
+    forest = [learn_cuts(x, noise, depth, np.random.default_rng([seed, tree])) for tree in range(trees)]
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                own = _matrix(batch["features"])
+                for tree, cuts in enumerate(forest):
+                    yield batch.assign(tree=tree, cell=cells_of(own, batch["noise"].to_numpy(), cuts))
+
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values(["horizon", "id"], ignore_index=True)
+        x, rng = _matrix(cell["features"]), np.random.default_rng([seed, cell["tree"][0], cell["cell"][0]])
+        parts = []
+        for own in halve(x, cell["noise"].to_numpy(), cell_size, rng):
+            own = np.sort(own)
+            keys = cell.iloc[own]
+            parts.append(_rows(keys, keys, *nearest(x[own], x[own], k, np.arange(len(own)))))
+        return pd.concat(parts)
+
+    dealt = points.mapInPandas(deal, "horizon int, id bigint, features array<double>, noise double, tree int, cell int")
+    return _best(dealt.groupBy("tree", "cell").applyInPandas(search, NEIGHBOURS).distinct(), k)
+
+
+def pick_pivots(x: np.ndarray, n: int) -> np.ndarray:
+    """Points far from one another: each is the one farthest from those before."""
+    chosen, gap = [0], np.full(len(x), np.inf)
+    while len(chosen) < min(n, len(x)):
+        gap = np.minimum(gap, np.linalg.norm(x - x[chosen[-1]], axis=1))
+        chosen.append(int(gap.argmax()))
+    return x[chosen]
+
 
+def within_reach(to_pivots: np.ndarray, bound: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether each point (row) can have a neighbour within ``bound`` in each block (column).
 
-def exact_knn(points: DataFrame, k: int = 5, block_size: int = 2048) -> DataFrame:
+    A block's points are between ``low`` and ``high`` away from each pivot. By
+    the triangle inequality, a point is at least as far from them as its own
+    distance to the pivot lies outside this range.
+    """
+    least = np.zeros((len(to_pivots), len(low)))
+    for own, near, far in zip(to_pivots.T, low.T, high.T):
+        np.maximum(least, np.maximum(near - own[:, None], own[:, None] - far), out=least)
+    return least <= bound[:, None] * (1 + 1e-9) + 1e-9
+
+
+def exact_knn(points: DataFrame, k: int = 5, block_size: int = 2048, n_pivots: int = 16, seed: int = 42) -> DataFrame:
     """Exact ``k`` nearest neighbours of every point among the others.
 
     ``points``: horizon, id, features (array of doubles). Fails when there are
     ``k`` or fewer points, since some point would lack ``k`` neighbours.
     """
-    n = points.count()
-    if n <= k:
-        raise ValueError(f"need more than {k} points for {k} neighbours, got {n}")
-    pts = points.select("horizon", "id", "features", F.lit(0).alias("cell"))
-    return _block_knn(pts, pts, k, block_size)
+    n = _count(points, k)
+    points = _with_noise(points)
+    x, noise = _sampled(points, n)
+    cuts = learn_cuts(x, noise, _cuts_for(n, block_size), np.random.default_rng(seed))
+    pivots = pick_pivots(x, n_pivots)
 
+    def look_near(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["horizon", "id"], ignore_index=True)
+        x = _matrix(block["features"])
+        found, distance = nearest(x, x, k, np.arange(len(x)))
+        rows = _rows(block, block, found, distance).groupby(["horizon", "id"])
+        lists = {key: own[["nb_horizon", "nb_id", "distance"]].to_dict("records") for key, own in rows}
+        return block.assign(
+            to_pivots=list(np.linalg.norm(x[:, None] - pivots, axis=2)),
+            bound=distance[:, -1] if distance.shape[1] == k else np.inf,
+            near=[lists.get(key, []) for key in zip(block["horizon"], block["id"])],
+        )
 
-def approx_knn(points: DataFrame, k: int = 5, cell_size: int = 1024, probes: int = 3,
-               block_size: int = 2048, seed: int = 42) -> DataFrame:
-    """Approximate ``k`` nearest neighbours: exact search within nearby k-means cells.
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(block=cells_of(_matrix(batch["features"]), batch["noise"].to_numpy(), cuts))
 
-    Points are clustered by MLlib k-means into about ``n / cell_size`` cells;
-    each point is compared with the points of its ``probes`` nearest cells,
-    so the work grows with ``n * probes * cell_size`` instead of ``n**2``.
-    Distances reported are exact.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+    keyed = "horizon int, id bigint, features array<double>, noise double, block int"
+    looked = materialize(
+        points.mapInPandas(deal, keyed).groupBy("block").applyInPandas(
+            look_near, f"{keyed}, to_pivots array<double>, bound double, near array<struct<nb_horizon: int, nb_id: bigint, distance: double>>"
+        ), "neighbours")
+    near = looked.select("horizon", "id", F.inline("near"))
 
-    n = points.count()
-    if n <= k:
-        raise ValueError(f"need more than {k} points for {k} neighbours, got {n}")
-    n_cells = max(1, math.ceil(n / cell_size))
-    vec = points.select("horizon", "id", "features", array_to_vector("features").alias("_v"))
-    if n_cells > 1:
-        model = KMeans(k=n_cells, seed=seed, featuresCol="_v", predictionCol="cell", maxIter=10).fit(vec)
-        centres = np.vstack([c for c in model.clusterCenters()])
-    else:
-        centres = np.zeros((1, 1))
-    n_probe = min(probes, len(centres))
+    ranges = [f(F.col("to_pivots")[p]).alias(f"{f.__name__}{p}") for f in (F.min, F.max) for p in range(len(pivots))]
+    blocks = looked.groupBy("block").agg(*ranges).toPandas()  # at most 2**MOST_CUTS rows
+    names, limits = blocks["block"].to_numpy(), blocks.drop(columns="block").to_numpy()
+    low, high = limits[:, : len(pivots)], limits[:, len(pivots) :]
 
     @F.pandas_udf("array<int>")
-    def nearest_cells(feats: pd.Series) -> pd.Series:
-        if len(centres) == 1:
-            return pd.Series([[0]] * len(feats))
-        x = np.vstack(feats.to_numpy()).astype("float64")
-        d = (x * x).sum(axis=1)[:, None] - 2.0 * x @ centres.T + (centres * centres).sum(axis=1)[None, :]
-        idx = np.argsort(d, axis=1, kind="stable")[:, :n_probe]
-        return pd.Series([row.tolist() for row in idx])
-
-    with_cells = points.select("horizon", "id", "features", nearest_cells("features").alias("_cells"))
-    refs = with_cells.select("horizon", "id", "features", F.col("_cells")[0].alias("cell"))
-    queries = with_cells.select("horizon", "id", "features", F.explode("_cells").alias("cell"))
-    return _block_knn(queries, refs, k, block_size)
+    def others(to_pivots: pd.Series, bound: pd.Series, block: pd.Series) -> pd.Series:
+        reach = within_reach(_matrix(to_pivots), bound.to_numpy(), low, high) & (names != block.to_numpy()[:, None])
+        return pd.Series([names[row] for row in reach])
+
+    visits = materialize(looked.select("horizon", "id", "features", F.explode(others("to_pivots", "bound", "block")).alias("block")), "neighbours")
+    # Many points may visit one block: they come in shares, each with a copy of the block.
+    shares = visits.groupBy("block").agg(F.ceil(F.count("*") / block_size).cast("int").alias("shares"))
+    visits = visits.join(F.broadcast(shares), "block").withColumn("share", F.pmod(F.xxhash64("horizon", "id"), F.col("shares")).cast("int"))
+    hosts = looked.select("block", "horizon", "id", "features").join(F.broadcast(shares), "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+
+    def visit(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        if guests.empty or hosts.empty:
+            return pd.DataFrame({"horizon": [], "id": [], "nb_horizon": [], "nb_id": [], "distance": []})
+        hosts = hosts.sort_values(["horizon", "id"], ignore_index=True)
+        return _rows(guests, hosts, *nearest(_matrix(guests["features"]), _matrix(hosts["features"]), k))
+
+    hosts = hosts.toDF(*(f"host_{c}" for c in hosts.columns))
+    rename = {f"host_{c}": c for c in ("horizon", "id", "features")}
+    far = visits.groupBy("block", "share").cogroup(hosts.groupBy("host_block", "host_share")).applyInPandas(
+        lambda guests, hosts: visit(guests, hosts.rename(columns=rename)), NEIGHBOURS
+    )
+    return _best(near.unionByName(far), k)

@@ -10,9 +10,9 @@ where ``need`` is the shortfall and ``m`` the minority count; the extra rows
 go to the first ``need mod m`` points in a seeded hash order, ranked with the
 distributed running count. The neighbour slot and ``u`` of each synthetic row
 are drawn from seeded hashes of its base key and copy number, so the same seed
-gives the same rows on any partitioning. The interpolation is two joins on
-keys (base to neighbour list, neighbour to its features) and an element-wise
-``zip_with``; no data passes through the driver.
+gives the same rows on any partitioning. The interpolation is an element-wise
+``zip_with`` of a base and its neighbours' features, joined by key; no data
+passes through the driver.
 """
 
 from __future__ import annotations
@@ -63,26 +63,28 @@ def smote(rows: DataFrame, neighbours: DataFrame, k: int = 5, seed: int = 42,
     )
     ranked = cumulative_sums(minority, [], ["_order", "horizon", "id"], ["_one"], prefix="_rank")
     quota = F.lit(per_base) + F.when(F.col("_rank_one") <= extra, 1).otherwise(0)
-    nb_count = neighbours.groupBy(*REPORT_KEY).agg(F.max("rank").alias("_n_nb"))
-    bases = (
-        ranked.select(*REPORT_KEY, "features", quota.alias("_quota"))
+    # Each base gets its neighbours' features once; the copies are made last, so no join carries them.
+    nb_features = rows.where(F.col("label") == 1).select(
+        F.col("horizon").alias("nb_horizon"), F.col("id").alias("nb_id"), F.col("features").alias("_nb")
+    )
+    near = (
+        neighbours.join(nb_features, ["nb_horizon", "nb_id"])
+        .groupBy(*REPORT_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "_nb"))).alias("_near"))
+    )
+    copies = (
+        ranked.select(*REPORT_KEY, F.col("features").alias("_base"), quota.alias("_quota"))
         .where(F.col("_quota") > 0)
-        .join(nb_count, list(REPORT_KEY), "inner")
+        .join(near, list(REPORT_KEY))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_quota"))))
     )
     draw_key = F.concat(key, F.lit("#"), F.col("_copy").cast("string"))
-    draws = bases.select(
-        *REPORT_KEY,
-        F.col("features").alias("_base"),
-        (salted_hash(F.lit(f"{seed}:slot"), draw_key) % F.col("_n_nb") + 1).cast("int").alias("rank"),
+    drawn = copies.select(
+        *REPORT_KEY, "_base",
+        F.get("_near", (salted_hash(F.lit(f"{seed}:slot"), draw_key) % F.size("_near")).cast("int"))["_nb"].alias("_nb"),
         uniform(F.lit(f"{seed}:gap"), draw_key).alias("_u"),
     )
-    with_nb = draws.join(neighbours.select(*REPORT_KEY, "rank", "nb_horizon", "nb_id"),
-                         [*REPORT_KEY, "rank"], "inner")
-    nb_features = rows.where(F.col("label") == 1).select(
-        F.col("horizon").alias("nb_horizon"), F.col("id").alias("nb_id"), F.col("features").alias("_nb")
-    )
-    synth = with_nb.join(nb_features, ["nb_horizon", "nb_id"], "inner").select(
+    synth = drawn.select(
         F.lit(None).cast("int").alias("horizon"),
         F.lit(None).cast("bigint").alias("id"),
         F.zip_with("_base", "_nb", lambda b, c: b + F.col("_u") * (c - b)).alias("features"),

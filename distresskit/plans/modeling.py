@@ -113,7 +113,7 @@ def minority_knn(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def minority_knn_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate five nearest bankrupt neighbours from nearby k-means cells."""
+    """Approximate five nearest bankrupt neighbours, sought within the cells of random cuts."""
     return approx_knn(_minority(prepare(spark, base_dir).scaled), K_NEIGHBOURS)
 
 

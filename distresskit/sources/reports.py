@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from distresskit.functions.cells import clean_ratio
 from distresskit.sources.tables import REPORT_KEY, ratio_columns
 
 REPORT_ATTRIBUTES = ("company_id", "fiscal_year", "received_at")
+RATIOS = tuple(f"Attr{j}" for j in range(1, 65))
+_TYPES = {"horizon": "int", "id": "bigint", "company_id": "bigint", "fiscal_year": "int", "received_at": "timestamp", "class": "int"}
 
 
 def distinct_reports(raw: DataFrame) -> DataFrame:
@@ -27,10 +29,27 @@ def distinct_reports(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(list(REPORT_KEY))
 
 
-def clean_ratios(df: DataFrame, ratio_cols: Sequence[str] | None = None) -> DataFrame:
-    """Replace each raw ratio column by its cleaned double, in one projection."""
-    cols = list(ratio_cols) if ratio_cols is not None else ratio_columns(df)
-    return df.withColumns({c: clean_ratio(c) for c in cols})
+def typed_reports(raw: DataFrame) -> DataFrame:
+    """Every row of ``raw`` with typed columns, ``label`` for ``class`` and all ratios, cleaned, in one array.
+
+    Other columns are left out, and a column that ``raw`` lacks is null. A value
+    that doesn't fit its type is null too.
+    """
+    def value(c: str) -> Column:
+        return F.col(c).try_cast(_TYPES[c]) if c in raw.columns else F.lit(None).cast(_TYPES[c])
+
+    ratios = [clean_ratio(c) if c in raw.columns else F.lit(None).cast("double") for c in RATIOS]
+    return raw.select(*(value(c).alias("label" if c == "class" else c) for c in _TYPES), F.array(*ratios).alias("ratios"))
+
+
+def clean_reports(raw: DataFrame) -> DataFrame:
+    """One typed row for each report in ``raw``, however often it was loaded.
+
+    Columns: horizon, id, company_id, fiscal_year, received_at, label and
+    ``ratios``, the 64 cleaned values in order of their number. Cells are parsed
+    at the scan, so numbers and no text are shuffled.
+    """
+    return typed_reports(raw).distinct()
 
 
 def ingest_reports(

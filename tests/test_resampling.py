@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from distresskit.operators.neighbors import approx_knn, exact_knn
+from distresskit.operators.neighbors import approx_knn, cells_of, exact_knn, halve, learn_cuts, nearest, pick_pivots, within_reach
 from distresskit.operators.smote import smote
+from distresskit.plans import modeling
 
 SCHEMA = "horizon int, id bigint, features array<double>, label int"
 
@@ -39,16 +40,48 @@ def test_exact_knn_needs_more_points_than_k(spark):
         exact_knn(df, 5)
 
 
-def test_approx_knn_recall(spark):
-    rnd = random.Random(2)
-    centres = [[rnd.uniform(-10, 10) for _ in range(6)] for _ in range(8)]
-    pts = [(1, j, [c + rnd.gauss(0, 1) for c in centres[j % 8]]) for j in range(1600)]
-    df = spark.createDataFrame(pts, "horizon int, id bigint, features array<double>")
-    exact = {(r["id"], r["nb_id"]) for r in exact_knn(df, 5, block_size=256).collect()}
-    approx = approx_knn(df, 5, cell_size=200, probes=3, block_size=256).collect()
-    found = {(r["id"], r["nb_id"]) for r in approx}
-    assert len(exact & found) / len(exact) >= 0.95
-    assert {r["id"] for r in approx} == {p[1] for p in pts}
+def _pairs(found):
+    return {(r["horizon"], r["id"], r["nb_horizon"], r["nb_id"]) for r in found}
+
+
+def test_approximate_neighbours_of_bankrupt_reports(spark, data_root):
+    """At least 95% of the true neighbours, though each point is compared with few others."""
+    points = modeling._minority(modeling.prepare(spark, f"{data_root}/sf0.1").scaled)
+    n, exact = points.count(), _pairs(exact_knn(points, 5).collect())
+    found = approx_knn(points, 5, cell_size=-(-n // 16), trees=14).collect()  # 16 cells a tree
+    assert len(exact & _pairs(found)) >= 0.95 * len(exact)
+    assert len({(r["horizon"], r["id"]) for r in found}) == n
+
+
+def test_cells_stay_balanced_with_far_and_equal_points():
+    rng = np.random.default_rng(3)
+    x = rng.standard_cauchy((4000, 8))
+    x[:1500] = x[0]
+    noise = rng.uniform(-1, 1, len(x))
+    cells = np.bincount(cells_of(x, noise, learn_cuts(x[::2], noise[::2], 4, rng)), minlength=16)
+    assert len(cells) == 16 and cells.min() > 125 and cells.max() < 500
+    halves = list(halve(x, noise, 300, rng))
+    assert sorted(np.concatenate(halves)) == list(range(4000)) and {len(h) for h in halves} == {250}
+
+
+def test_far_blocks_are_skipped_and_near_ones_are_not():
+    rng = np.random.default_rng(5)
+    blocks = [rng.normal(size=(50, 6)) + 30 * rng.normal(size=6) for _ in range(20)]
+    x = np.vstack(blocks)
+    pivots = pick_pivots(x, 8)
+    to_pivots = np.linalg.norm(x[:, None] - pivots, axis=2)
+    ranges = to_pivots.reshape(20, 50, 8)
+    bound = np.full(len(x), 4.0)
+    reach = within_reach(to_pivots, bound, ranges.min(1), ranges.max(1))
+    true = (np.linalg.norm(x[:, None] - x, axis=2) <= 4.0).reshape(len(x), 20, 50).any(2)
+    assert not (true & ~reach).any()
+    assert (~reach).mean() > 0.8
+
+
+def test_nearest_finds_ties_that_rounding_hides():
+    refs = np.array([[1e4 + j % 3, 0.5] for j in range(90)])
+    found, distance = nearest(refs[:3], refs, 5, np.arange(3))
+    assert found.tolist() == [[3, 6, 9, 12, 15], [4, 7, 10, 13, 16], [5, 8, 11, 14, 17]] and not distance.any()
 
 
 def _line_case(spark):
