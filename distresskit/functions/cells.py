@@ -25,6 +25,10 @@ PAD_CHARACTERS = " \t"
 # leading point), optional exponent with e or E. \z is the very end, where $
 # would also match before a last line break.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The same with padding on both sides, except for the token 0.
+_PADDED_NUMBER = r"^[ \t]*(?!0[ \t]*\z)[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t]*\z"
+# A decimal without exponent and with fewer characters is always finite.
+_SAFE_LENGTH = 300
 # The two tokens that mean "missing".
 QUESTION_TOKEN = "?"
 ZERO_TOKEN = "0"
@@ -71,3 +75,11 @@ def clean_ratio(c: str | Column) -> Column:
     parsed = t.try_cast("double")
     number = t.rlike(PLAIN_DECIMAL) & (t != ZERO_TOKEN)
     return F.when(number & (F.abs(parsed) < F.lit(float("inf"))), parsed)
+
+
+def is_present(c: str | Column) -> Column:
+    """True where :func:`clean_ratio` gives a number, without parsing most of them."""
+    cell = _col(c)
+    short = (F.length(cell) < _SAFE_LENGTH) & ~F.contains(cell, F.lit("e")) & ~F.contains(cell, F.lit("E"))
+    finite = F.abs(trimmed(cell).try_cast("double")) < F.lit(float("inf"))
+    return F.coalesce(cell.rlike(_PADDED_NUMBER) & (short | finite), F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from distresskit.functions.cells import PLAIN_DECIMAL, QUESTION_TOKEN, ZERO_TOKEN, trimmed
+from distresskit.functions.masks import pack_codes, unpack_code
 from distresskit.operators.quantiles import approx_quantiles, quantiles_of, ranked_values, value_counts
 from distresskit.operators.reshape import count_null, count_rows, per_ratio, to_long
 from distresskit.sources.reports import labelled
@@ -60,8 +61,8 @@ def raw_cell_classes(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Report rows with each raw ratio replaced by its class code.
 
     Codes: 0 question token, 1 zero token, 2 plain decimal, 3 junk (incl. null).
-    Copies agree in every column, so a ``distinct`` over the key and the raw
-    ratios keeps one row per report before the cells are classed.
+    Cells are classed at the scan and travel as two bits each. Copies agree in
+    every column, so a ``distinct`` keeps one row per report.
     """
     def code(c: str):
         t = trimmed(c)
@@ -71,11 +72,10 @@ def raw_cell_classes(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
             .when(t == ZERO_TOKEN, 1)
             .when(t.rlike(PLAIN_DECIMAL), 2)
             .otherwise(3)
-            .cast("tinyint")
         )
 
-    one = raw.select(*REPORT_KEY, *cols).distinct()
-    return one.select(*REPORT_KEY, *[code(c).alias(c) for c in cols])
+    one = raw.select(*REPORT_KEY, pack_codes([code(c) for c in cols], 2).alias("_codes")).distinct()
+    return one.select(*REPORT_KEY, *[unpack_code(F.col("_codes"), j, 2).alias(c) for j, c in enumerate(cols)])
 
 
 def raw_cell_profile(coded: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -260,36 +260,42 @@ def class_slice(reports: DataFrame, attr: str, label: int) -> DataFrame:
     )
 
 
-_MOMENTS = ("n", "sx", "sy", "sxx", "syy", "sxy")
+def _pair_moments(cols: list[str]):
+    """Per task and pair of ratios: count, means, and squares and products about these means."""
 
-
-def _pair_moments(cols: list[str], shift: list[float]):
     def run(batches):
         import numpy as np
         import pandas as pd
 
-        k = len(cols)
-        acc = {m: np.zeros((k, k)) for m in _MOMENTS}
+        k, shift = len(cols), None
+        n, sx, sxx, sxy = np.zeros((4, k, k))
         low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64") - np.asarray(shift)
+            x = pdf[cols].to_numpy(dtype="float64")
             m = ~np.isnan(x)
-            x0 = np.where(m, x, 0.0)
+            if shift is None and len(x):  # any value near the data keeps the sums well conditioned
+                counts = m.sum(axis=0)
+                shift = np.where(m, x, 0.0).sum(axis=0) / np.maximum(counts, 1)
+            x0 = np.where(m, x - shift if shift is not None else x, 0.0)
             mf = m.astype("float64")
-            acc["n"] += mf.T @ mf
-            acc["sx"] += x0.T @ mf
-            acc["sxx"] += (x0 * x0).T @ mf
-            acc["sxy"] += x0.T @ x0
+            n += mf.T @ mf
+            sx += x0.T @ mf
+            sxx += (x0 * x0).T @ mf
+            sxy += x0.T @ x0
             for c in range(k):  # extremes of every ratio over the rows where ratio c is present
                 low[:, c] = np.minimum(low[:, c], np.where(m, x, np.inf)[m[:, c]].min(axis=0, initial=np.inf))
                 high[:, c] = np.maximum(high[:, c], np.where(m, x, -np.inf)[m[:, c]].max(axis=0, initial=-np.inf))
-        acc["sy"] = acc["sx"].T
-        acc["syy"] = acc["sxx"].T
+        if shift is None:
+            return
+        rows = np.maximum(n, 1)
+        mean = sx / rows
         i, j = np.triu_indices(k, 1)
-        out = {"i": i.astype("int32"), "j": j.astype("int32")}
-        out.update({m: acc[m][i, j] for m in _MOMENTS})
-        out.update({"lx": low[i, j], "hx": high[i, j], "ly": low[j, i], "hy": high[j, i]})
-        yield pd.DataFrame(out)
+        yield pd.DataFrame({
+            "i": i.astype("int32"), "j": j.astype("int32"), "n": n[i, j],
+            "mx": (mean + shift[:, None])[i, j], "my": (mean + shift[:, None])[j, i],
+            "vx": (sxx - sx * mean)[i, j], "vy": (sxx - sx * mean)[j, i], "cxy": (sxy - sx * mean.T)[i, j],
+            "lx": low[i, j], "hx": high[i, j], "ly": low[j, i], "hy": high[j, i],
+        })
 
     return run
 
@@ -297,41 +303,39 @@ def _pair_moments(cols: list[str], shift: list[float]):
 def feature_correlation(reports: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every pair of ratios over rows where both are present.
 
-    Each task folds its rows into pairwise moment matrices with NumPy matrix
-    products (counts, sums, squares and cross products over the rows where
-    both ratios are present) and emits one row per pair; Spark sums them.
-    Values are shifted by each ratio's mean first, which leaves correlations
-    unchanged and keeps the sums well conditioned for heavy-tailed ratios. A
-    ratio that is constant over the shared rows has no correlation, which its
-    extremes tell exactly.
+    One pass: each task folds its rows into pairwise moments about its own
+    means, with matrix products, and gives one row per pair. The moments of all
+    tasks are merged by what their means lie apart, so values far from 0 lose
+    no precision. A ratio that is constant over the shared rows has no
+    correlation, which its extremes tell exactly.
     """
-    from pyspark.sql import types as T
-
     cols = list(cols)
-    means = reports.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    shift = [float(means[c]) if means[c] is not None else 0.0 for c in cols]
-    schema = T.StructType(
-        [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType())]
-        + [T.StructField(m, T.DoubleType()) for m in (*_MOMENTS, "lx", "hx", "ly", "hy")]
-    )
+    fields = ("n", "mx", "my", "vx", "vy", "cxy", "lx", "hx", "ly", "hy")
     parts = reports.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
-        _pair_moments(cols, shift), schema
+        _pair_moments(cols), "i int, j int, " + ", ".join(f"{f} double" for f in fields)
     )
-    tot = parts.groupBy("i", "j").agg(
-        *[F.sum(m).alias(m) for m in _MOMENTS],
-        *[F.min(m).alias(m) for m in ("lx", "ly")],
-        *[F.max(m).alias(m) for m in ("hx", "hy")],
+    # One element a task: their number is bounded by the partitions of the reports.
+    merged = parts.where("n > 0").groupBy("i", "j").agg(
+        F.collect_list(F.struct("n", "mx", "my", "vx", "vy", "cxy")).alias("_parts"), F.sum("n").alias("n"),
+        (F.sum(F.col("n") * F.col("mx")) / F.sum("n")).alias("_x"), (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("_y"),
+        (F.min("lx") < F.max("hx")).alias("_varied_x"), (F.min("ly") < F.max("hy")).alias("_varied_y"),
     )
-    n = F.col("n")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+
+    def about_mean(term) -> F.Column:
+        return F.aggregate("_parts", F.lit(0.0), lambda total, p: total + term(p, p["mx"] - F.col("_x"), p["my"] - F.col("_y")))
+
+    vx = about_mean(lambda p, dx, dy: p["vx"] + p["n"] * dx * dx)
+    vy = about_mean(lambda p, dx, dy: p["vy"] + p["n"] * dy * dy)
+    cov = about_mean(lambda p, dx, dy: p["cxy"] + p["n"] * dx * dy)
+    pairs = reports.sparkSession.createDataFrame([(i, j) for j in range(len(cols)) for i in range(j)], "i int, j int")
+    found = pairs.join(merged.select("i", "j", "n", "_varied_x", "_varied_y", vx.alias("vx"), vy.alias("vy"), cov.alias("cov")), ["i", "j"], "left")
     names = F.array(*[F.lit(c) for c in cols])
-    return tot.select(
+    varied = (F.col("n") >= 2) & F.col("_varied_x") & F.col("_varied_y") & (F.col("vx") > 0) & (F.col("vy") > 0)
+    return found.select(
         F.element_at(names, F.col("i") + 1).alias("attr_a"),
         F.element_at(names, F.col("j") + 1).alias("attr_b"),
-        n.cast("bigint").alias("n"),
-        F.when((n >= 2) & F.expr("lx < hx and ly < hy") & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy)).alias("correlation"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.when(varied, F.col("cov") / F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.storagelevel import StorageLevel
 from distresskit.operators import density as D
 from distresskit.operators import profile as P
 from distresskit.operators import quality as Q
-from distresskit.sources.reports import ingest_reports
+from distresskit.sources.reports import ingest_presence, ingest_reports
 from distresskit.sources.tables import read_table, ratio_columns
 
 
@@ -26,6 +26,11 @@ def _reports(spark: SparkSession, base_dir: str, ratios: bool = True,
     return ingest_reports(raw, cols if ratios else [], attributes), cols
 
 
+def _presence(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+    raw, cols = _raw(spark, base_dir)
+    return ingest_presence(raw, cols), cols
+
+
 def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     raw = read_table(spark, base_dir, "ratio_reports")
     return raw, ratio_columns(raw)
@@ -33,13 +38,13 @@ def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
 
 def missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing cells of every ratio over report rows."""
-    reports, cols = _reports(spark, base_dir)
+    reports, cols = _presence(spark, base_dir)
     return P.missing_profile(reports, cols)
 
 
 def missing_profile_by_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing cells of every ratio within each yearly file."""
-    reports, cols = _reports(spark, base_dir)
+    reports, cols = _presence(spark, base_dir)
     return P.missing_profile(reports, cols, ["horizon"]).select(
         "horizon", "attr", "n_rows", "n_missing", "missing_fraction"
     )
@@ -47,19 +52,19 @@ def missing_profile_by_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missing_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing shares of every ratio for bankrupt and surviving companies."""
-    reports, cols = _reports(spark, base_dir)
+    reports, cols = _presence(spark, base_dir)
     return P.missing_by_class(reports, cols)
 
 
 def missing_vs_bankruptcy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bankruptcy rate with each ratio missing versus present."""
-    reports, cols = _reports(spark, base_dir)
+    reports, cols = _presence(spark, base_dir)
     return P.missing_vs_bankruptcy(reports, cols)
 
 
 def row_missing_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of reports by number of missing ratios."""
-    reports, cols = _reports(spark, base_dir)
+    reports, cols = _presence(spark, base_dir)
     return P.row_missing_distribution(reports, cols)
 
 

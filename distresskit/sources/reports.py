@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from distresskit.functions.cells import clean_ratio
+from distresskit.functions.cells import clean_ratio, is_present
+from distresskit.functions.masks import pack_codes, unpack_code
 from distresskit.sources.tables import REPORT_KEY, ratio_columns
 
 REPORT_ATTRIBUTES = ("company_id", "fiscal_year", "received_at")
@@ -29,17 +30,17 @@ def distinct_reports(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(list(REPORT_KEY))
 
 
-def typed_reports(raw: DataFrame) -> DataFrame:
+def typed_reports(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Every row of ``raw`` with typed columns, ``label`` for ``class`` and all ratios, cleaned, in one array.
 
-    Other columns are left out, and a column that ``raw`` lacks is null. A value
+    Columns named in ``also`` stay as they are, others are left out, and a column that ``raw`` lacks is null. A value
     that doesn't fit its type is null too.
     """
     def value(c: str) -> Column:
         return F.col(c).try_cast(_TYPES[c]) if c in raw.columns else F.lit(None).cast(_TYPES[c])
 
     ratios = [clean_ratio(c) if c in raw.columns else F.lit(None).cast("double") for c in RATIOS]
-    return raw.select(*(value(c).alias("label" if c == "class" else c) for c in _TYPES), F.array(*ratios).alias("ratios"))
+    return raw.select(*(value(c).alias("label" if c == "class" else c) for c in _TYPES), F.array(*ratios).alias("ratios"), *also)
 
 
 def clean_reports(raw: DataFrame) -> DataFrame:
@@ -78,6 +79,17 @@ def ingest_reports(
     )
 
 
+def ingest_presence(raw: DataFrame, ratio_cols: Sequence[str], attributes: Sequence[str] = ()) -> DataFrame:
+    """As :func:`ingest_reports`, but each ratio is only true where it has a value and null where not.
+
+    One bit a ratio is read from its text at the scan, so that no text is shuffled.
+    """
+    keep = [*REPORT_KEY, *attributes]
+    one = raw.select(*keep, "class", pack_codes([is_present(c).cast("int") for c in ratio_cols], 1).alias("_present")).distinct()
+    flags = [F.when(unpack_code(F.col("_present"), j, 1) == 1, True).alias(c) for j, c in enumerate(ratio_cols)]
+    return one.select(*keep, F.col("class").cast("int").alias("label"), *flags)
+
+
 def labelled(reports: DataFrame) -> DataFrame:
     """Report rows whose label is 0 or 1."""
     return reports.where(F.col("label").isin(0, 1))
