@@ -15,7 +15,11 @@ from pyspark.storagelevel import StorageLevel
 from distresskit.operators import density as D
 from distresskit.operators import profile as P
 from distresskit.operators import quality as Q
-from distresskit.sources.reports import ingest_presence, ingest_reports
+from distresskit.operators.drift import ratio_drift
+from distresskit.operators.features import split_train_test
+from distresskit.operators.versions import current_versions, report_versions
+from distresskit.session import run_dir
+from distresskit.sources.reports import ingest_presence, ingest_reports, ingest_requests
 from distresskit.sources.tables import read_table, ratio_columns
 
 
@@ -266,3 +270,20 @@ def company_report_history(spark: SparkSession, base_dir: str) -> DataFrame:
     follows = F.lag("fiscal_year").over(company) == F.col("fiscal_year") - 1
     changes = [(F.col(c), F.when(follows, F.col(c) - F.lag(c).over(company)).alias(f"{c}_change")) for c in KEY_RATIOS]
     return years.select("company_id", "fiscal_year", "n_reports", "years_to_bankruptcy", *[x for pair in changes for x in pair])
+
+
+def request_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each ratio of the scoring requests has drifted from the training reports."""
+    reports, cols = _reports(spark, base_dir)
+    requests = ingest_requests(read_table(spark, base_dir, "scoring_requests").select(*cols))
+    return ratio_drift(split_train_test(reports).where("is_train"), requests, cols)
+
+
+def apply_resubmissions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report table with the current version of every report, written to ``out_dir``."""
+    out = out_dir or run_dir(spark, "current_reports")
+    reports, later = (report_versions(read_table(spark, base_dir, name)) for name in ("ratio_reports", "ratio_resubmissions"))
+    current_versions(reports, later).write.parquet(out)
+    return spark.read.parquet(out).select(
+        "horizon", "id", "resubmission_id", "company_id", "fiscal_year", "received_at", "label", "ratios"
+    )

@@ -61,6 +61,14 @@ def impute_mean_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaling_stats(split.where("is_train"), cols).select("attr", "n", "mean")
 
 
+def impute_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every labelled report with its gaps filled with training means."""
+    split, cols = _split(spark, base_dir)
+    split = materialize(split, "labelled_reports")
+    prep = fit_scaling(split.where("is_train"), cols)
+    return split.select(*REPORT_KEY, F.array(*prep.filled()).alias("features"), "label", "is_train")
+
+
 def scale_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaling divisor of every ratio: its filled sample deviation over training reports."""
     split, cols = _split(spark, base_dir)
