@@ -42,11 +42,12 @@ def assign_folds(rows: DataFrame, n_folds: int = 4, salt: str = FOLD_SALT,
     return rows.withColumn("fold", (salted_hash(salt, key) % n_folds).cast("int"))
 
 
-def scaling_stats(train: DataFrame, cols: Sequence[str]) -> DataFrame:
+def scaling_stats(train: DataFrame, cols: Sequence[str], require_values: bool = True) -> DataFrame:
     """Per column, in one pass over ``train``: count, mean and filled deviation.
 
     ``mean`` averages the non-null values; a column with no value at all makes
-    the job fail with an error naming it. ``stddev`` is the sample deviation
+    the job fail with an error naming it, or gets a mean and deviation of 0 with
+    ``require_values=False``. ``stddev`` is the sample deviation
     after gaps are filled with the mean. Filling with the mean adds values at
     the mean, which leave the sum of squared deviations unchanged, so it
     follows from the observed values: ``sqrt(var_pop * n / (rows - 1))``; 0 for
@@ -65,7 +66,7 @@ def scaling_stats(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     every = names.join(per, "attr", "left")
     # Both columns fail, so that a job that reads only one of them does too.
     no_value = F.coalesce(F.col("n"), F.lit(0)) == 0
-    failure = F.raise_error(F.concat(F.lit("no training value for "), F.col("attr")))
+    failure = F.raise_error(F.concat(F.lit("no training value for "), F.col("attr"))) if require_values else F.lit(0.0)
     return every.select(
         "attr",
         F.coalesce(F.col("n"), F.lit(0)).alias("n"),
@@ -139,9 +140,13 @@ class Preparation:
         return Preparation.from_json(spark.read.parquet(path).first()["preparation"])
 
 
-def fit_scaling(train: DataFrame, cols: Sequence[str]) -> Preparation:
-    """Learn means and filled deviations from training rows (two small results)."""
-    stats = {r["attr"]: r for r in scaling_stats(train, cols).collect()}
+def fit_scaling(train: DataFrame, cols: Sequence[str], require_values: bool = True) -> Preparation:
+    """Learn means and filled deviations from training rows (two small results).
+
+    A ratio without any training value fails the job. With
+    ``require_values=False`` it becomes 0 in every row instead.
+    """
+    stats = {r["attr"]: r for r in scaling_stats(train, cols, require_values).collect()}
     return Preparation(
         list(cols), [stats[c]["mean"] for c in cols], [stats[c]["stddev"] for c in cols]
     )
@@ -166,10 +171,3 @@ def fit_pca(features: DataFrame, k: int, col: str = "features") -> tuple[list[li
         if pc[i, j] < 0:
             pc[i] = -pc[i]
     return pc.tolist(), [float(x) for x in model.explainedVariance.toArray()]
-
-
-def scaled_rows(reports: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, Preparation]:
-    """Labelled rows with ``features`` = filled, scaled ratios; and the preparation."""
-    split = split_train_test(reports)
-    prep = fit_scaling(split.where("is_train"), cols)
-    return prep.scale(split, [*REPORT_KEY, "label", "is_train"]), prep

@@ -93,6 +93,16 @@ def perceptron(n_features: int) -> MultilayerPerceptronClassifier:
     )
 
 
+def perceptron_grid(n_features: int) -> Family:
+    """The perceptron with both solvers and three step sizes (only gradient descent uses these)."""
+    est = perceptron(n_features)
+    return Family(
+        "perceptron", est,
+        [("step", est.stepSize, [0.01, 0.05, 0.1]), ("solver", est.solver, ["l-bfgs", "gd"])],
+        "f1_weighted",
+    )
+
+
 TUNED_FAMILIES = {
     "logistic_regression": logistic_regression,
     "random_forest": random_forest,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from distresskit.operators.features import (
 from distresskit.operators.neighbors import approx_knn, exact_knn
 from distresskit.operators.smote import smote
 from distresskit.session import materialize, run_dir, shared_dir
-from distresskit.sources.reports import ingest_reports
+from distresskit.sources.reports import ingest_reports, labelled
 from distresskit.sources.tables import REPORT_KEY, ratio_columns, read_table
 
 N_COMPONENTS = 10
@@ -252,6 +253,21 @@ def perceptron_classifier(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/predictions")
 
 
+def perceptron_grid(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean fold score of the perceptron for each solver and step size.
+
+    The best settings are refitted on all training input and saved with the
+    preparation under ``out_dir``.
+    """
+    data = model_input(spark, base_dir)
+    family = M.perceptron_grid(N_COMPONENTS)
+    tuned = M.tune(family, data.train)
+    out = out_dir or run_dir(spark, "perceptron_grid")
+    tuned.bestModel.write().save(f"{out}/model")
+    data.prep.save(spark, f"{out}/preparation")
+    return M.cv_table(spark, family, tuned).select("params", "mean_metric", "is_best")
+
+
 def cv_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean fold score of every grid point of every tuned family, best marked."""
     data = model_input(spark, base_dir)
@@ -348,6 +364,95 @@ def score_requests(spark: SparkSession, base_dir: str, model_dir: str | None = N
     return spark.read.parquet(out)
 
 
+def explain_with(model, prep: Preparation, requests: DataFrame, most: int = 3) -> DataFrame:
+    """The ratios that raise each request's predicted risk most, with the probability.
+
+    The model is linear in the components and these are linear in the ratios, so
+    its log-odds are a constant plus a weight times each filled ratio. What a
+    ratio contributes is this weight times its distance from the training mean.
+    """
+    from distresskit.sources.reports import ingest_requests
+
+    per_component = model.coefficients.toArray()
+    clean = ingest_requests(requests, prep.columns)
+    parts = []
+    for j, (value, mean, deviation) in enumerate(zip(prep.filled(), prep.means, prep.stddevs)):
+        weight = sum(c * w[j] for c, w in zip(per_component, prep.loadings)) / deviation if deviation else 0.0
+        parts.append(F.struct((F.lit(float(weight)) * (value - F.lit(float(mean)))).alias("contribution"), F.lit(j).alias("place")))
+    raising = F.filter(F.array(*parts), lambda p: p["contribution"] > 0)
+    ordered = F.array_sort(F.transform(raising, lambda p: F.struct((-p["contribution"]).alias("less"), p["place"].alias("place"))))
+    rows = clean.select("request_id", prep.project(prep.scaled_array(), compact=True).alias("features"), F.lit(0.0).alias("label"),
+                        F.slice(ordered, 1, most).alias("reasons"))
+    scored = M.predictions(model, M.as_model_input(rows), keep=("request_id", "reasons"))
+    names = F.array(*[F.lit(c) for c in prep.columns])
+    return scored.select("request_id", "probability", F.posexplode("reasons").alias("at", "reason")).select(
+        "request_id", (F.col("at") + 1).alias("rank"), F.get(names, F.col("reason.place")).alias("attr"),
+        (-F.col("reason.less")).alias("contribution"), "probability",
+    )
+
+
+def score_reasons(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The three ratios that raise each scoring request's predicted bankruptcy risk most.
+
+    Uses the saved model and preparation in ``model_dir``; without one, a model
+    is first trained and saved as in :func:`score_requests`.
+    """
+    if model_dir is None:
+        model_dir = run_dir(spark, "scoring_model")
+        fit_scoring_model(spark, base_dir, model_dir)
+    return explain_with(*load_scorer(spark, model_dir), read_table(spark, base_dir, "scoring_requests"))
+
+
+def _fit_and_predict(train: DataFrame, test: DataFrame, cols: list[str]) -> DataFrame:
+    """Prepare and fit the logistic regression on ``train`` alone, and score ``test``."""
+    from pyspark.ml.classification import LogisticRegression
+
+    prep = fit_scaling(train, cols, require_values=False)
+    scaled = materialize(prep.scale(train, [*REPORT_KEY, "label", F.lit(True).alias("is_train")]), "backtest_scaled")
+    resampled = materialize(oversample(scaled), "backtest_oversampled")
+    prep.loadings, prep.explained = fit_pca(resampled, N_COMPONENTS)
+
+    def projected(rows: DataFrame) -> DataFrame:
+        return M.as_model_input(rows.select(*REPORT_KEY, "label", prep.project(F.col("features")).alias("features")))
+
+    model = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=100).fit(projected(resampled))
+    return M.predictions(model, projected(prep.scale(test, [*REPORT_KEY, "label"])))
+
+
+def out_of_time_backtest(spark: SparkSession, base_dir: str, at_once: int = 4) -> DataFrame:
+    """Test the bankruptcy model on each fiscal year, trained on outcomes known by then.
+
+    An outcome is known ``horizon`` years after its fiscal year. Years whose
+    training reports hold too few bankruptcies for oversampling, or whose own
+    reports lack either outcome, have no AUC. ``at_once`` years are fitted at the
+    same time, as one alone may not fill the cluster.
+    """
+    raw = read_table(spark, base_dir, "ratio_reports")
+    cols = ratio_columns(raw)
+    reports = materialize(labelled(ingest_reports(raw, cols, ("fiscal_year",))), "backtest_reports")
+    counts = reports.groupBy("fiscal_year", "horizon", "label").count().collect()  # a few rows a year
+
+    def count(known: bool, year: int, label: int) -> int:
+        own = [r for r in counts if r["label"] == label and (r["fiscal_year"] + r["horizon"] <= year if known else r["fiscal_year"] == year)]
+        return sum(r["count"] for r in own)
+
+    years = sorted({r["fiscal_year"] for r in counts})
+    sizes = {y: [count(known, y, label) for known in (True, False) for label in (0, 1)] for y in years}
+    able = [y for y in years if sizes[y][0] > 0 and sizes[y][1] > K_NEIGHBOURS and min(sizes[y][2:]) > 0]
+
+    def backtest(year: int) -> DataFrame:
+        known, own = F.col("fiscal_year") + F.col("horizon") <= year, F.col("fiscal_year") == year
+        scored = _fit_and_predict(reports.where(known), reports.where(own), cols)
+        return materialize(scored.select(F.lit(year).alias("fiscal_year"), "label", "probability"), "backtest_scores")
+
+    rows = spark.createDataFrame([(y, sum(sizes[y][:2]), sum(sizes[y][2:])) for y in years], "fiscal_year int, n_train bigint, n_test bigint")
+    if not able:
+        return rows.withColumn("auc", F.lit(None).cast("double"))
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        scores = reduce(DataFrame.union, pool.map(backtest, able))
+    return rows.join(ev.roc_auc(scores, ["fiscal_year"], score="probability").select("fiscal_year", "auc"), "fiscal_year", "left")
+
+
 def smote_within_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tune logistic regression with every preparation step refitted inside each fold.
 
