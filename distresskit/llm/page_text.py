@@ -29,7 +29,7 @@ from distresskit.llm.arrays import text_blocks, words
 from distresskit.llm.recurrent import Adam, Weights, new_weights, predict, slopes
 
 TRAINING_PAGES = 400
-TRAINING_CHARS = 60_000  # longer pages aren't used for training
+TRAINING_BLOCKS, TRAINING_CHARS = 200, 5000  # the labeller learns from this many blocks in a row of a page, and characters of a block
 PATH_WIDTH, WORD_WIDTH, HIDDEN = 128, 32, 16
 STEP_BLOCKS = 30_000  # of all pages that are labelled side by side, with padding
 
@@ -41,12 +41,13 @@ OTHER_NAMES = frozenset(
 
 # Elements that never show text, elements that hold blocks, and those that are blocks themselves.
 # All that a head may hold is hidden by itself; anything else begins the body, with or without </head>.
-_HIDDEN = "script|template|svg|iframe|object|textarea|select"
+_HIDDEN = "script|template|svg|iframe|textarea"
+_HIDDEN_IF_ENDED = frozenset(("object", "select"))  # without an end tag, what follows is part of the page
 _HIDDEN_IN_HEAD = "title|style|noscript"  # without an end tag of their own, they end with the head
 _HOLDERS = frozenset("html body div section article main nav header footer aside ul ol dl table tbody thead tfoot tr form fieldset figure blockquote details dialog menu search address".split())
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre figcaption caption summary legend label button option hr".split())
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*+(?<=/)>|<({_HIDDEN})(?=[\s/>])[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<svg(?=[\s/])[^>]*+(?<=/)>|<({_HIDDEN})(?=[\s/>])[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
     rf"|<({_HIDDEN_IN_HEAD})(?=[\s/>])[^>]*+(?:>|\Z).*?(?:</\2\s*>|(?=</head\s*>)|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<[a-zA-Z/!?][^>]*+(?:>|\Z)""",
     re.S | re.I,
@@ -75,6 +76,7 @@ def leaf_blocks(page: str) -> list[Block]:
     around: list[tuple[str, ...]] = []
     parts: list[str] = []
     at, tag, links, linked = 0, "", 0, 0
+    never_ended: set[str] = set()
 
     def close() -> None:
         nonlocal linked
@@ -87,6 +89,8 @@ def leaf_blocks(page: str) -> list[Block]:
         linked = 0
 
     for m in _TAG.finditer(page):
+        if m.start() < at:  # inside a hidden element
+            continue
         if m.start() > at:
             parts.append(page[at : m.start()])
             linked += (m.start() - at) * bool(links)
@@ -97,7 +101,14 @@ def leaf_blocks(page: str) -> list[Block]:
         if not m[4]:
             continue
         name, ending = m[4].lower(), bool(m[3])
-        if name == "a":
+        if name in _HIDDEN_IF_ENDED:
+            end = None if ending or name in never_ended else re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            if end:
+                close()
+                at = end.end()
+            else:
+                never_ended.add(name)
+        elif name == "a":
             links = not ending
         elif name == "br":
             parts.append(" ")
@@ -150,6 +161,15 @@ def vectors(blocks: list[Block]) -> np.ndarray:
     return rows[:n]
 
 
+def _part(blocks: list[Block], rng: np.random.Generator, most: int = 40) -> list[Block]:
+    """A short run of a page's blocks, often at its beginning or end: long main texts would outnumber all else."""
+    beyond = len(blocks) - most
+    if beyond <= 0:
+        return blocks
+    first = (0, beyond, int(rng.integers(beyond)))[rng.integers(3)]
+    return blocks[first : first + most]
+
+
 def _varied(blocks: list[Block], others: list[Block], rng: np.random.Generator) -> tuple[list[Block], list[bool]]:
     """A training page: groups of other text under names of their kind put in, and some names of the page exchanged."""
     labels = [seed_label(b) for b in blocks]
@@ -173,17 +193,16 @@ def _side_by_side(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def train_labeller(pages: list[str], steps: int = 240, batch: int = 32, rate: float = 0.01, seed: int = 7) -> Weights:
-    """Train the labeller on sample pages; the same pages in the same order give the same weights."""
+def train_labeller(pages: list[list[Block]], steps: int = 240, batch: int = 32, rate: float = 0.01, seed: int = 7) -> Weights:
+    """Train the labeller on the blocks of sample pages; the same pages in the same order give the same weights."""
     rng = np.random.default_rng(seed)
     weights = new_weights(PATH_WIDTH + WORD_WIDTH + 3, HIDDEN, rng)
-    cut = [b for b in map(leaf_blocks, pages) if b]
-    if not cut:
+    if not pages:
         return weights
-    adam, every = Adam(weights, rate), [b for page in cut for b in page]
+    adam, every = Adam(weights, rate), [b for page in pages for b in page]
     for step in range(steps):
         adam.rate = rate * (1 - step / steps) + rate / 20
-        chosen = [_varied(cut[i][:200], every, rng) for i in rng.integers(len(cut), size=batch)]
+        chosen = [_varied(_part(pages[i], rng), every, rng) for i in rng.integers(len(pages), size=batch)]
         x, mask = _side_by_side([vectors(b) for b, _ in chosen])
         labels = np.zeros(x.shape[:2], np.float32)
         for i, (_, y) in enumerate(chosen):
@@ -192,6 +211,22 @@ def train_labeller(pages: list[str], steps: int = 240, batch: int = 32, rate: fl
     return weights
 
 
+_RUN = "key long, blocks array<struct<text: string, names: array<string>, tag: string, linked: double>>"
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A run of blocks of each page: its beginning, its end, or one between, as its key decides."""
+    for batch in batches:
+        keys, runs = batch.column("key"), []
+        for key, page in zip(keys.to_pylist(), batch.column("html")):
+            blocks = leaf_blocks(page.as_py())
+            beyond = max(0, len(blocks) - TRAINING_BLOCKS)
+            first = (0, beyond, key // 3 % (beyond + 1))[key % 3]
+            runs.append([{**b._asdict(), "text": b.text[:TRAINING_CHARS].rstrip()} for b in blocks[first : first + TRAINING_BLOCKS]])
+        block = pa.struct([("text", pa.string()), ("names", pa.list_(pa.string())), ("tag", pa.string()), ("linked", pa.float64())])
+        yield pa.RecordBatch.from_arrays([keys, pa.array(runs, pa.list_(block))], ["key", "blocks"])
+
+
 def main_texts(pages: list[str], weights: Weights) -> list[str]:
     """The main text of each page: its blocks that the labeller takes for main text, one a line."""
     cut = [leaf_blocks(p) for p in pages]
@@ -218,15 +253,16 @@ def extract_main_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) ->
     ignored. Null or empty html, and pages without main text, give an empty
     text. Repeated rows are repeated; an empty table gives an empty result.
 
-    The labeller is trained on about ``training_pages`` pages of at most 60,000
-    characters, chosen by a hash of their html. Returns ``page_id``, ``url``,
+    The labeller is trained on about ``training_pages`` pages of any length,
+    chosen by a hash of their html, and on up to 200 blocks in a row of each. Returns ``page_id``, ``url``,
     ``text`` and ``n_chars``, its length in code points.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    usable = rows.select("html").where(F.length("html").between(1, TRAINING_CHARS))
     share = min(1.0, training_pages / max(1, rows.select("page_id").count()))
-    sample = usable.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(1_000_000 * share) + 1).distinct().limit(2 * training_pages)
-    weights = train_labeller(sorted(r["html"] for r in sample.collect()))
+    filled = rows.where("html != ''").select(F.xxhash64("html").alias("key"), "html")
+    sample = filled.where(F.pmod("key", F.lit(1_000_000)) < int(1_000_000 * share) + 1).mapInArrow(_runs, _RUN)
+    chosen = sample.dropDuplicates(["key"]).limit(2 * training_pages).collect()
+    weights = train_labeller([[Block(b.text, tuple(b.names), b.tag, b.linked) for b in r.blocks] for r in sorted(chosen, key=lambda r: r.key) if r.blocks])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,15 +1,21 @@
-"""Finding personal data: patterns propose spans, checksums confirm them, words nearby adjust the score."""
+"""Finding personal data: patterns propose spans, checksums confirm them, words nearby adjust the score.
+
+Keys, tokens and passwords have no checksum. A value that is assigned to such a
+name counts as one if its characters are as mixed as those of a random string.
+"""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from math import log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "iban")
+KINDS = ("email", "ip", "card", "phone", "iban", "secret")
 
 # A possessive quantifier (++) or a look-behind only spares the search from
 # starting again inside a run that has failed; the matches stay the same.
@@ -19,6 +25,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_SECRET = re.compile(r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9+/_.~=-]{12,200}+)", re.I)
+SECRET_BITS = 2.8  # least entropy of a secret's characters; words have less variety over so few characters, or no digits
 _HINTS = re.compile("[0-9@]")
 _SEPARATORS = re.compile("[^0-9]")
 
@@ -29,6 +37,7 @@ SCORES = {
     "card": (0.7, re.compile(r"card|visa|credit|payment|tarjeta|carte|karte", re.I)),
     "phone": (0.6, re.compile(r"phone|tel|call|mobile|fax|llam", re.I)),
     "iban": (0.9, re.compile(r"iban|account|bank|cuenta|compte|konto", re.I)),
+    "secret": (0.7, re.compile(r"key|auth|login|credential|bearer", re.I)),
 }
 CONTEXT_CHARS, CONTEXT_BONUS = 40, 0.1
 
@@ -44,6 +53,12 @@ def mod_97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
+def looks_random(value: str) -> bool:
+    """Whether a value mixes letters and digits, with many different characters."""
+    mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+    return mixed and -sum(n / len(value) * log2(n / len(value)) for n in Counter(value).values()) >= SECRET_BITS
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     done, at = 0, text.find("@")
     while at >= 0:
@@ -62,7 +77,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
     if not _HINTS.search(text):
         return []
     found = [(a, b, "email") for a, b in _emails(text)]
-    found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+    found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = _SEPARATORS.sub("", m[0]) if len(m[0]) >= 12 else ""
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -72,6 +87,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
         number = m[0].replace(" ", "")
         if 15 <= len(number) <= 34 and mod_97(number):
             found.append((*m.span(), "iban"))
+    found += [(*m.span(1), "secret") for m in _SECRET.finditer(text) if looks_random(m[1])]
     scored = []
     for start, end, kind in sorted(found, key=lambda x: (x[0], KINDS.index(x[2]))):
         score, context = SCORES[kind]
@@ -91,7 +107,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """Find e-mail and IP addresses, card, phone and account numbers in whole texts.
+    """Find e-mail and IP addresses, card, phone and account numbers, and assigned secrets in whole texts.
 
     ``documents`` needs ``doc_id`` (long) and ``text``; other columns are
     ignored. Card numbers must pass the Luhn check and international account

@@ -61,7 +61,7 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of personal data in each document.
 
     ``base_sha256`` covers the spans of the four common kinds, ``spans`` lists
-    all of them.
+    all of them and ``scores`` how sure each is.
     """
     found = find_personal_data(read_table(spark, base_dir, "documents"))
 
@@ -73,7 +73,8 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
     kinds = ("email", "ip", "card", "phone")
     base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
-    return found.select("doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        F.array_join(F.transform("spans", lambda s: s["score"].cast("string")), ",").alias("scores"))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

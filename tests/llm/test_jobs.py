@@ -8,7 +8,7 @@ from distresskit.llm import queries
 
 def test_personal_data_digest(spark, sf0001):
     for r in queries.personal_data(spark, sf0001).collect():
-        spans = [s for s in r.spans.split(",") if s and not s.startswith("iban")]
+        spans = [s for s in r.spans.split(",") if s and not s.startswith(("iban", "secret"))]
         assert r.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert r.n_email + r.n_ip + r.n_card + r.n_phone == len(spans)
 

@@ -218,6 +218,20 @@ def test_personal_data(spark):
     assert luhn("4111111111111111") and mod_97("DE89370400440532013000")
 
 
+def test_long_runs_of_zeros_in_an_address(spark):
+    text = "0" * 5000 + "1.1.1.1 and 0.0.0.0000"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [text[s.start : s.end] for s in find_personal_data(docs).first().spans if s.kind == "ip"] == ["0" * 5000 + "1.1.1.1", "0.0.0.0000"]
+
+
+def test_assigned_secrets(spark):
+    # Invented keys and passwords.
+    texts = ["token = \"9f2c7b1e4a6d8035c1f7\"", "API_KEY: Zq8+xT1/vB4nLm0p", "password=aaaaaaaaaaaa1", "the secret: understanding-people", "token 9f2c7b1e4a6d8035c1f7"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "secret"] for r in find_personal_data(docs).collect()}
+    assert found == {0: ["9f2c7b1e4a6d8035c1f7"], 1: ["Zq8+xT1/vB4nLm0p"], 2: [], 3: [], 4: []}
+
+
 def test_archives_round_trip(spark):
     html = ["<p>a</p>", None, "", "<p>a</p>", "é\r\n\r\nWARC/1.1", "<p>a</p>", "x" * 300_000]
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
@@ -256,6 +270,21 @@ def test_page_goes_on_after_an_open_head_and_an_empty_drawing():
     assert [b.text for b in leaf_blocks('<head><title>t</head><p>One <svg class="icon" /> more</p><svg><text>no</text></svg><p>Two</p>')] == ["One more", "Two"]
 
 
+def test_page_goes_on_after_open_elements_and_odd_comments():
+    for opened in ("<object data='a'>", "<select>", "<!-- a --!>", "<!-->", "<select><option>x</option></select>", "<object>y</object>", "<object><p>y</object>"):
+        assert [b.text for b in leaf_blocks(f"<p>One</p>{opened}<p>Two</p><p>Three</p>")] == ["One", "Two", "Three"]
+
+
+def test_labeller_learns_from_long_pages_alone(spark):
+    def page(k):
+        body = "".join(f"<p>{prose(60, 40 * k + j)}.</p>" for j in range(260))
+        return f'<body><nav><ul><li><a href="/">Home</a></li><li><a href="/a">About</a></li></ul></nav><article>{body}</article><footer><p>Imprint {k}</p></footer></body>'
+
+    pages = spark.createDataFrame([(k, "u", page(k)) for k in range(12)], "page_id long, url string, html string")
+    for r in extract_main_text(pages).collect():
+        assert r.text == "\n".join(f"{prose(60, 40 * r.page_id + j)}." for j in range(260))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
