@@ -23,6 +23,8 @@ from distresskit.llm.frames import join_small
 from distresskit.llm.tokens import encoded_blocks, releasing_encoder
 from distresskit.session import materialize
 
+BLOCK_BYTES = 5 << 19  # of text encoded at once
+
 
 class Filling(NamedTuple):
     """Lengths that share a sequence, with their numbers, and how many sequences are filled this way."""
@@ -95,7 +97,7 @@ def _cut(tokenizer: str, end_id: int, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, used = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for row, ids, bounds in encoded_blocks(batch.column("text"), tokenizer, end_id):
+            for row, ids, bounds in encoded_blocks(batch.column("text"), tokenizer, end_id, BLOCK_BYTES):
                 total = np.diff(bounds)
                 pieces = -(-total // capacity)
                 doc = np.repeat(np.arange(len(total)), pieces)

@@ -24,7 +24,7 @@ import regex
 
 from distresskit.llm.arrays import text_blocks
 
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 5 << 20
 WORDS_AT_ONCE = 100
 PIECES_KEPT, WORDS_KEPT = 600_000, 700_000  # remembered by a worker before it starts anew
 
@@ -192,9 +192,12 @@ def releasing_encoder(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def encoded_blocks(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Encode a column block by block: (first row, ids, where each text begins and the end). Null counts as empty."""
-    for row, offsets, _ in text_blocks(texts, BLOCK_BYTES):
+def encoded_blocks(texts: pa.Array, path: str, end_id: int, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Encode a column block by block: (first row, ids, where each text begins and the end). Null counts as empty.
+
+    Smaller blocks take less memory and a little more time.
+    """
+    for row, offsets, _ in text_blocks(texts, block_bytes):
         gc.disable()  # a block makes millions of strings and no cycles
         try:
             found = encoder(path).encode(texts.slice(row, len(offsets) - 1).cast(pa.string()).fill_null(""), end_id)
