@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from distresskit.functions.hashing import report_key_text, salted_hash
 from distresskit.sources.reports import labelled
-from distresskit.sources.tables import REPORT_KEY
 
 SPLIT_SALT = "42"
 FOLD_SALT = "fold"
