@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from distresskit.operators.cumulative import cumulative_sums
+from distresskit.session import materialize
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -222,3 +223,47 @@ def calibration(pairs: DataFrame, by: Sequence[str], bins: int = 10, label: str
         ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
         "n", "mean_score", "bankrupt_rate",
     )
+
+
+def compare_ranking(pairs: DataFrame, by: str, key: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+    """Whether one member of ``by`` ranks the same rows better than another, with the gap's standard error.
+
+    ``pairs`` has one row for each ``key`` and member. For every two members,
+    named ``<by>_a`` and ``<by>_b``, only keys that both scored count. The error
+    is DeLong's: it rests on how each row's place among the rows of the other
+    label differs between both members. It needs two rows of each label; an AUC
+    needs one of each.
+
+    Rows are first counted by their two scores. Places come from running totals
+    over the distinct scores of each member, so no group is sorted in one task.
+    """
+    a, b = f"{by}_a", f"{by}_b"
+    one = pairs.where(F.col(label).isin(0, 1)).select(*key, F.col(by).alias(a), F.col(label).alias("_y"), F.col(score).cast("double").alias("_s0"))
+    other = pairs.select(*key, F.col(by).alias(b), F.col(score).cast("double").alias("_s1"))
+    counts = materialize(one.join(other, list(key)).where(F.col(a) < F.col(b)).groupBy(a, b, "_s0", "_s1").agg(
+        F.count_if(F.col("_y") == 1).alias("_p"), F.count_if(F.col("_y") == 0).alias("_n")
+    ), "score_pairs")
+    totals = counts.groupBy(a, b).agg(F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"))
+    sides = counts.select(a, b, "_p", "_n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_side"), F.col(f"_s{i}").alias("_s")) for i in (0, 1)
+    ])).alias("_x")).select(a, b, "_x.*", "_p", "_n").groupBy(a, b, "_side", "_s").agg(F.sum("_p").alias("_p"), F.sum("_n").alias("_n"))
+    places = cumulative_sums(sides, [a, b, "_side"], ["_s"], ["_p", "_n"], prefix="_upto").join(F.broadcast(totals), [a, b]).select(
+        a, b, "_side", "_s",
+        F.try_divide(F.col("_upto_n") - 0.5 * F.col("_n"), "n_neg").alias("_u"),
+        F.try_divide(F.col("n_pos") - F.col("_upto_p") + 0.5 * F.col("_p"), "n_pos").alias("_v"),
+    )
+    for i in (0, 1):
+        own = places.where(F.col("_side") == i).select(a, b, F.col("_s").alias(f"_s{i}"), F.col("_u").alias(f"_u{i}"), F.col("_v").alias(f"_v{i}"))
+        counts = counts.join(own, [a, b, f"_s{i}"])
+
+    def spread(n: str, of: str) -> Column:
+        """Sample variance of the members' difference in ``of``, divided by its number of rows."""
+        gap, rows = F.col(f"{of}0") - F.col(f"{of}1"), F.sum(n)
+        squares = F.sum(F.col(n) * gap * gap) - F.try_divide(F.pow(F.sum(F.col(n) * gap), F.lit(2)), rows)
+        return F.when(rows > 1, F.try_divide(F.greatest(squares, F.lit(0.0)), (rows - 1) * rows))
+
+    return counts.groupBy(a, b).agg(
+        F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"),
+        *[F.try_divide(F.sum(F.col("_p") * F.col(f"_u{i}")), F.sum("_p")).alias(f"auc_{m}") for i, m in enumerate("ab")],
+        F.sqrt(spread("_p", "_u") + spread("_n", "_v")).alias("std_error"),
+    )

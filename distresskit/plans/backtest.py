@@ -117,3 +117,11 @@ def scorer_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     has a mean score close to the rate in every bin.
     """
     return ev.calibration(_pairs(spark, base_dir), ["scorer"], bins=10)
+
+
+def scorer_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every two scorers, their AUCs on the reports both scored and the standard error of the gap.
+
+    A gap of less than about two standard errors can be chance.
+    """
+    return ev.compare_ranking(_pairs(spark, base_dir), "scorer", REPORT_KEY)

@@ -17,9 +17,10 @@ from distresskit.operators import profile as P
 from distresskit.operators import quality as Q
 from distresskit.operators.drift import ratio_drift
 from distresskit.operators.features import split_train_test
+from distresskit.operators.trend import last_known_report
 from distresskit.operators.versions import current_versions, report_versions
 from distresskit.session import run_dir
-from distresskit.sources.reports import ingest_presence, ingest_reports, ingest_requests
+from distresskit.sources.reports import REPORT_ATTRIBUTES, ingest_presence, ingest_reports, ingest_requests
 from distresskit.sources.tables import read_table, ratio_columns
 
 
@@ -287,3 +288,19 @@ def apply_resubmissions(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(out).select(
         "horizon", "id", "resubmission_id", "company_id", "fiscal_year", "received_at", "label", "ratios"
     )
+
+
+def request_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each scoring request's ratios have moved since the company's last report known by then."""
+    raw = read_table(spark, base_dir, "ratio_reports")
+    cols = ratio_columns(raw)
+    requests = ingest_requests(read_table(spark, base_dir, "scoring_requests"), cols)
+    last = last_known_report(ingest_reports(raw, [], REPORT_ATTRIBUTES), requests)
+    reports = ingest_reports(raw, cols, ()).select(
+        F.col("horizon").alias("last_horizon"), F.col("id").alias("last_id"), F.array(*cols).alias("_old")
+    )
+    asked = requests.select("request_id", "fiscal_year", F.array(*cols).alias("_new"))
+    return asked.join(last.join(reports, ["last_horizon", "last_id"]), "request_id", "left").select(
+        "request_id", "last_horizon", "last_id", (F.col("fiscal_year") - F.col("last_year")).alias("years_since"),
+        F.zip_with("_new", "_old", lambda new, old: new - old).alias("changes"),
+    )

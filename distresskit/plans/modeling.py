@@ -92,14 +92,18 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, base_dir: str) -> Prepared:
-    """Fit means and deviations on training rows; scale every labelled row.
+    """The labelled reports, scaled by what the training reports among them give."""
+    return prepare_split(*_split(spark, base_dir))
+
+
+def prepare_split(split: DataFrame, cols: list[str]) -> Prepared:
+    """Fit means and deviations on the training rows of ``split``; scale every row.
 
     The scaled rows are written once as a table in the shared folder: every later step
     (neighbours, oversampling, PCA, tuning) reads them several times, and a
     lost executor then re-reads the table, not the raw scan.
     """
-    shared_dir(spark)
-    split, cols = _split(spark, base_dir)
+    shared_dir(split.sparkSession)
     # Fitting and scaling both read the labelled rows: ingest them once.
     split = materialize(split, "labelled_reports")
     prep = fit_scaling(split.where("is_train"), cols)
@@ -188,12 +192,16 @@ class ModelInput:
 
 
 def model_input(spark: SparkSession, base_dir: str) -> ModelInput:
-    """Training input for every classifier family.
+    """Training input for every classifier family, from the labelled reports."""
+    return training_input(prepare(spark, base_dir))
+
+
+def training_input(p: Prepared) -> ModelInput:
+    """Oversample the training rows and project all rows on components fitted to them.
 
     Synthetic rows take the fold of their base report, so each is validated
     with the real rows it was built from.
     """
-    p = prepare(spark, base_dir)
     resampled = materialize(oversample(p.scaled, keep_base=True), "oversampled_training")
     p.prep.loadings, p.prep.explained = fit_pca(resampled, N_COMPONENTS)
     fold_h = F.coalesce(F.col("base_horizon"), F.col("horizon"))
@@ -205,7 +213,7 @@ def model_input(spark: SparkSession, base_dir: str) -> ModelInput:
         *REPORT_KEY, "label", p.prep.project(F.col("features")).alias("features")
     )
     # Every optimiser iteration is a pass over the training input, so all cores share it.
-    parts = spark.sparkContext.defaultParallelism
+    parts = p.scaled.sparkSession.sparkContext.defaultParallelism
     train = M.as_model_input(train).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     test = M.as_model_input(test).persist(StorageLevel.MEMORY_AND_DISK)
     return ModelInput(train, test, p.prep)
@@ -319,7 +327,11 @@ def compare(predictions: DataFrame) -> DataFrame:
 
 def fit_scoring_model(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Tune the logistic regression as in the comparison and save it with its preparation."""
-    data = model_input(spark, base_dir)
+    save_scoring_model(spark, model_input(spark, base_dir), out_dir)
+
+
+def save_scoring_model(spark: SparkSession, data: ModelInput, out_dir: str) -> None:
+    """Tune the logistic regression on ``data`` and save it with its preparation."""
     best = M.tune(M.logistic_regression(), data.train).bestModel
     best.write().save(f"{out_dir}/model")
     data.prep.save(spark, f"{out_dir}/preparation")
@@ -342,10 +354,15 @@ def score_with(model, prep: Preparation, requests: DataFrame) -> DataFrame:
     """
     from distresskit.sources.reports import ingest_requests
 
-    clean = ingest_requests(requests, prep.columns)
-    rows = clean.select("request_id", prep.project(prep.scaled_array(), compact=True).alias("features"),
-                        F.lit(0.0).alias("label"))
-    return M.predictions(model, M.as_model_input(rows), keep=("request_id",))
+    clean = ingest_requests(requests, prep.columns).withColumn("label", F.lit(0))
+    return score_clean(model, prep, clean, ("request_id",))
+
+
+def score_clean(model, prep: Preparation, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """As :func:`score_with`, for rows whose ratios are cleaned and that have a ``label``."""
+    projected = prep.project(prep.scaled_array(), compact=True).alias("features")
+    others = [c for c in keep if c != "label"]
+    return M.predictions(model, M.as_model_input(rows.select(*others, "label", projected)), keep=keep)
 
 
 def score_requests(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -403,7 +420,7 @@ def score_reasons(spark: SparkSession, base_dir: str, model_dir: str | None = No
     return explain_with(*load_scorer(spark, model_dir), read_table(spark, base_dir, "scoring_requests"))
 
 
-def _fit_and_predict(train: DataFrame, test: DataFrame, cols: list[str]) -> DataFrame:
+def fit_and_predict(train: DataFrame, test: DataFrame, cols: list[str]) -> DataFrame:
     """Prepare and fit the logistic regression on ``train`` alone, and score ``test``."""
     from pyspark.ml.classification import LogisticRegression
 
@@ -442,7 +459,7 @@ def out_of_time_backtest(spark: SparkSession, base_dir: str, at_once: int = 4) -
 
     def backtest(year: int) -> DataFrame:
         known, own = F.col("fiscal_year") + F.col("horizon") <= year, F.col("fiscal_year") == year
-        scored = _fit_and_predict(reports.where(known), reports.where(own), cols)
+        scored = fit_and_predict(reports.where(known), reports.where(own), cols)
         return materialize(scored.select(F.lit(year).alias("fiscal_year"), "label", "probability"), "backtest_scores")
 
     rows = spark.createDataFrame([(y, sum(sizes[y][:2]), sum(sizes[y][2:])) for y in years], "fiscal_year int, n_train bigint, n_test bigint")
