@@ -3,8 +3,11 @@
 A window that is similar to an item shares most of the item's word shingles. Of
 all windows as long as the item, one that begins with a shared shingle, or ends
 with the document, is the most similar: moving a window on past a shingle that
-isn't shared loses nothing. Only such windows with enough shared shingles are
-compared, so none that is similar enough is missed.
+isn't shared loses nothing. Only such windows with enough shared shingles get a
+64-bit SimHash of their words, as the items do. Fingerprints that differ in at
+most ``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks of bits, so a
+join on the blocks finds all of them; the weighted similarity of the shingles
+then decides.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from distresskit.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Bits. Windows at the least similarity differ from their item in 7 bits on average, and in more than 18 once in 5,000 times.
+RADIUS = 20
 
 
 def _words(text: str) -> Column:
@@ -31,6 +36,24 @@ def _shingles(words: str) -> Column:
     return F.when(F.size(words) >= SHINGLE_WORDS, found).when(F.size(words) > 0, F.array(F.xxhash64(words)))
 
 
+def _simhash(words: str) -> Column:
+    """Each bit is the one that most word hashes have there."""
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+
+    def with_bit(value: Column, bit: Column) -> Column:
+        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
+        return value.bitwiseOR(F.when(2 * ones > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), with_bit)
+
+
+def _blocks(simhash: str) -> Column:
+    """The fingerprint's bits in ``RADIUS + 1`` blocks, each with its number."""
+    edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
+    bits = [F.shiftrightunsigned(simhash, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:])]
+    return F.array(*(x * (RADIUS + 1) + k for k, x in enumerate(bits)))
+
+
 def _weights(shingles: str) -> Column:
     """How often each distinct shingle occurs."""
     distinct = F.array_distinct(shingles)
@@ -71,8 +94,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """
     items = materialize(
         benchmark.where("item_id is not null").select("item_id", _words("text").alias("words")).distinct()
-        .select("item_id", F.xxhash64("words").alias("version"), _shingles("words").alias("shingles")).where("shingles is not null")
-        .select("item_id", "version", F.size("shingles").alias("length"), _weights("shingles").alias("weights")),
+        .select("item_id", F.xxhash64("words").alias("version"), _simhash("words").alias("simhash"), _shingles("words").alias("shingles")).where("shingles is not null")
+        .select("item_id", "version", "simhash", _blocks("simhash").alias("blocks"), F.size("shingles").alias("length"), _weights("shingles").alias("weights")),
         "decontamination",
     )
     anchors = items.select("item_id", "version", "length", F.explode(F.map_keys("weights")).alias("shingle"))
@@ -86,14 +109,21 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
         "decontamination",
     )
     windows = (
-        join_small(texts, starts, "doc_id").select("doc_id", _shingles("words").alias("shingles"), F.explode("starts").alias("s"))
-        .select("doc_id", "shingles", "s.item_id", "s.version", "s.length", F.explode("s.first_words").alias("first_word"))
-        .select("doc_id", "item_id", "version", "first_word", F.slice("shingles", F.col("first_word") + 1, F.col("length")).alias("window_shingles"))
+        join_small(texts, starts, "doc_id").select("doc_id", "words", _shingles("words").alias("shingles"), F.explode("starts").alias("s"))
+        .select("doc_id", "words", "shingles", "s.item_id", "s.version", "s.length", F.explode("s.first_words").alias("first_word"))
+        .select(
+            "doc_id", "item_id", "version", "first_word", F.slice("shingles", F.col("first_word") + 1, F.col("length")).alias("window_shingles"),
+            F.slice("words", F.col("first_word") + 1, F.col("length") + (SHINGLE_WORDS - 1)).alias("window_words"),
+        )
+        .withColumn("window_simhash", _simhash("window_words")).drop("window_words").withColumn("window_blocks", _blocks("window_simhash"))
     )
-    scored = (
-        windows.join(items.select("item_id", "version", "weights"), ["item_id", "version"])
-        .withColumn("window_weights", _weights("window_shingles")).withColumn("similarity", _similarity("window_weights", "weights"))
+    indexed = items.select("item_id", "version", "simhash", "blocks", "weights", F.explode("blocks").alias("block"))
+    near = (
+        windows.withColumn("block", F.explode("window_blocks")).join(indexed, ["item_id", "version", "block"])
+        .where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("window_simhash"))) <= RADIUS)
+        .where(F.col("block") == F.get(F.array_intersect("window_blocks", "blocks"), F.lit(0)))  # a pair counts in the first block that it shares
     )
+    scored = near.withColumn("window_weights", _weights("window_shingles")).withColumn("similarity", _similarity("window_weights", "weights"))
     # Filtered after the aggregation: before it, Spark would work out the weights anew for every shingle.
     best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("first_word"))).alias("best")).where(F.col("best.similarity") >= SIMILARITY)
     return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("first_word"))
