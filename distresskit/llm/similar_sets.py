@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from distresskit.llm.arrays import mix, shingle_sets
@@ -251,13 +251,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "similar-sets",
     )
     distinct = join_small(profiles.where("blocks is not null and doc_id is not null"), copies, "set_key", "left").where("first_id is null or first_id = doc_id")
-    same_block = Window.partitionBy("block")
-    shared = materialize(
-        distinct.select("doc_id", F.explode("blocks").alias("block"))
-        .select("doc_id", "block", F.min("doc_id").over(same_block).alias("hub"), F.max("doc_id").over(same_block).alias("last"))
-        .where("hub < last").drop("last"),
-        "similar-sets",
-    )
+    filed = distinct.select("doc_id", F.explode("blocks").alias("block"))
+    hubs = filed.groupBy("block").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").drop("last")
+    shared = materialize(filed.join(hubs, "block"), "similar-sets")
     sketches = profiles.where("sketch is not null").select("doc_id", "n_shingles", "sketch").distinct()
     links = _links(_near_hubs(shared.where("hub < doc_id"), sketches), texts)
     unsettled = _unsettled(shared, connected_components(links))
