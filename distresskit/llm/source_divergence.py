@@ -138,7 +138,8 @@ def source_divergence(documents: DataFrame, least_docs: int = 30, top_terms: int
         F.col("used.place").alias("places"), F.col("used.share").alias("shares"),
     )
     partial = cells.groupBy("lang", "low", "high", "block").applyInArrow(_differences, "lang string, source string, item string, value long")
-    pairs = partial.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    # Each cell names the two sources of a pair in the order in which its rows arrived.
+    pairs = partial.groupBy("lang", F.least("source", "item").alias("source"), F.greatest("source", "item").alias("item")).agg(F.sum("value").alias("value"))
     both = F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))))
     pairs = pairs.select("lang", both.alias("pair"), "value").select("lang", "pair.source", F.lit("pair").alias("part"), "pair.item", "value")
 

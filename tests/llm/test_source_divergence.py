@@ -42,3 +42,19 @@ def test_divergence_equals_plain_comparison(spark, monkeypatch):
     docs = spark.createDataFrame([(*row, "x", 5) for row in rows], "text string, lang string, source string, term string, n int").repartition(3)
     assert sorted(tuple(x) for x in sd.source_divergence(docs, 6, 4).collect()) == plain_divergence(rows, 6, 4)
     assert sd.source_divergence(docs.limit(0)).collect() == []
+
+
+def test_each_pair_has_one_row_in_whatever_order_slices_arrive(spark, monkeypatch):
+    monkeypatch.setattr(sd, "TERM_BLOCK", 2)
+    r = random.Random(9)
+    rows = [(" ".join(r.choices([f"t{c}" for c in "abcdefghijklmnop"], k=12)), "en", r.choice("abcdefgh")) for _ in range(80)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert sorted(tuple(x) for x in sd.source_divergence(docs, 6, 4).collect()) == plain_divergence(rows, 6, 4)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
