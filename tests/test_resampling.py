@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from distresskit.operators import neighbors
 from distresskit.operators.neighbors import approx_knn, cells_of, exact_knn, halve, learn_cuts, nearest, pick_pivots, within_reach
 from distresskit.operators.smote import smote
 from distresskit.plans import modeling
+from distresskit.session import materialize
 
 SCHEMA = "horizon int, id bigint, features array<double>, label int"
 
@@ -34,6 +36,21 @@ def test_exact_knn_matches_brute_force_with_twins(spark):
         assert [nb for _, nb in sorted(lst)] == want[key]
 
 
+def test_exact_knn_copies_points_once_a_tile_and_not_once_a_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "TILES", 2)
+    written = []
+    monkeypatch.setattr(neighbors, "materialize", lambda df, job: written.append(materialize(df, job)) or written[-1])
+    rnd = random.Random(2)
+    pts = [(1 + j % 2, j, [rnd.gauss(0, 1) for _ in range(6)]) for j in range(400)]
+    pts += [(3, j, pts[j % 3][2]) for j in range(20)]  # some points have many twins, others none
+    found = exact_knn(spark.createDataFrame(pts, "horizon int, id bigint, features array<double>"), 5, block_size=16).orderBy("horizon", "id", "rank").collect()
+    got = {}
+    for r in found:
+        got.setdefault((r["horizon"], r["id"]), []).append((r["nb_horizon"], r["nb_id"]))
+    assert got == _brute_knn(pts, 5)
+    assert sum(df.count() for df in written) <= 2 * len(pts)
+
+
 def test_exact_knn_needs_more_points_than_k(spark):
     df = spark.createDataFrame([(1, j, [float(j)]) for j in range(5)], "horizon int, id bigint, features array<double>")
     with pytest.raises(ValueError):
