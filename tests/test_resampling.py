@@ -134,6 +134,13 @@ def test_smote_is_reproducible(spark):
     assert a == b
 
 
+def test_synthetic_reports_are_not_written_before_they_are_read(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(modeling, "materialize", lambda df, job: written.append(materialize(df, job)) or written[-1])
+    made = modeling.smote_resample(spark, sf0001).count()
+    assert written and max(df.count() for df in written) < made
+
+
 def test_smote_needs_more_minority_rows_than_k(spark):
     rows = spark.createDataFrame(
         [(1, j, [float(j)], 0) for j in range(10)] + [(2, j, [float(j)], 1) for j in range(5)], SCHEMA)
