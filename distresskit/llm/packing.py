@@ -136,6 +136,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
     ranks = materialize(
         pieces.groupBy("length", "part").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "packing"
     )
+    # A row for each part, so that it stays small enough to be broadcast: otherwise all tokens would be shuffled.
+    before = materialize(ranks.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("before")), "packing")
     counts = {r["length"]: r["n"] for r in ranks.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most one row a length
     slots = _slots(plan_fillings(counts, capacity))
 
@@ -151,7 +153,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
                 [*kept, "sequence_id", "offset", "tokens"],
             )
 
-    ranked = join_small(pieces, ranks.drop("n"), ["length", "part"]).select(
-        "doc_id", "start", "length", "doc_tokens", (F.col("before") + F.col("rank_in_part")).alias("rank"), "tokens"
+    ranked = join_small(pieces, before, "part").select(
+        "doc_id", "start", "length", "doc_tokens", (F.col("before")[F.col("length")] + F.col("rank_in_part")).alias("rank"), "tokens"
     )
     return ranked.mapInArrow(place, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")

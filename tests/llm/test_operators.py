@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from distresskit.llm import quality, similar_sets
+from distresskit.llm import packing, quality, similar_sets
 from distresskit.llm.archives import read_archives, write_archives
 from distresskit.llm.decontamination import find_benchmark_items
 from distresskit.llm.exact_index import find_exact_copies, grow_directory
@@ -120,6 +120,14 @@ def test_packing_holds_every_token_once(docs, rows):
         assert end <= 256
 
 
+def test_packing_joins_its_pieces_with_a_row_for_each_part(docs, monkeypatch):
+    joined, join = [], packing.join_small
+    monkeypatch.setattr(packing, "join_small", lambda rows, few, on: joined.append(few.count()) or join(rows, few, on))
+    docs = docs.repartition(3)
+    assert pack_documents(docs, default_tokenizer(), capacity=256).count() >= docs.count()
+    assert joined == [3]
+
+
 def test_fillings_use_every_length_and_leave_little_room():
     r = random.Random(3)
     counts = defaultdict(int)
