@@ -141,6 +141,15 @@ def test_synthetic_reports_are_not_written_before_they_are_read(spark, sf0001, m
     assert written and max(df.count() for df in written) < made
 
 
+def test_synthetic_rows_are_made_by_several_tasks(spark):
+    rows = [(1, j, [float(j), 1.0], 0) for j in range(2000)] + [(2, i, [float(i), 0.5], 1) for i in range(100)]
+    rows = spark.createDataFrame(rows, SCHEMA)
+    nbs = exact_knn(rows.where("label = 1").select("horizon", "id", "features"), 5)
+    made = smote(rows, nbs, 5).where("is_synthetic").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in made) == 1900
+    assert len(made) == spark.sparkContext.defaultParallelism
+
+
 def test_smote_needs_more_minority_rows_than_k(spark):
     rows = spark.createDataFrame(
         [(1, j, [float(j)], 0) for j in range(10)] + [(2, j, [float(j)], 1) for j in range(5)], SCHEMA)
