@@ -150,6 +150,16 @@ def test_synthetic_rows_are_made_by_several_tasks(spark):
     assert len(made) == spark.sparkContext.defaultParallelism
 
 
+def test_backtests_write_components_and_not_ratios(spark, monkeypatch):
+    written, rnd, cols = [], random.Random(4), [f"Attr{j}" for j in range(1, 13)]
+    monkeypatch.setattr(modeling, "materialize", lambda df, job: written.append(materialize(df, job)) or written[-1])
+    rows = [(1, i, int(i % 8 == 0), *(rnd.gauss(i % 8 == 0, 1) for _ in cols)) for i in range(160)]
+    reports = spark.createDataFrame(rows, f"horizon int, id bigint, label int, {', '.join(f'{c} double' for c in cols)}")
+    scored = modeling.fit_and_predict(reports.where("id < 120"), reports.where("id >= 120"), cols).collect()
+    assert {r.id for r in scored} == set(range(120, 160)) and all(0 < r.probability < 1 for r in scored)
+    assert [len(df.first()["features"]) for df in written] == [modeling.N_COMPONENTS]
+
+
 def test_smote_needs_more_minority_rows_than_k(spark):
     rows = spark.createDataFrame(
         [(1, j, [float(j)], 0) for j in range(10)] + [(2, j, [float(j)], 1) for j in range(5)], SCHEMA)
