@@ -1,12 +1,15 @@
 """Model jobs: the properties their results must have, on the real tables."""
 
 import os
+import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from distresskit.operators import evaluation as ev
+from distresskit.operators import models as M
 from distresskit.plans import modeling
 from distresskit.streaming.jobs import run_score_requests
 
@@ -77,3 +80,21 @@ def test_train_and_compare_models(spark, sf001, scratch_dir):
     assert all(r["auc"] > 0.6 for r in board.values())
     for part in ("preparation", "models/perceptron", "predictions", "leaderboard"):
         assert os.path.isdir(f"{scratch_dir}/{part}")
+
+
+def test_boosting_settings_that_differ_in_rounds_share_a_fit(spark, monkeypatch):
+    rnd = random.Random(7)
+    rows = [([x := rnd.gauss(0, 1), y := rnd.gauss(0, 1)], int(x * y + rnd.gauss(0, 0.3) > 0), j % 4) for j in range(600)]
+    data = M.as_model_input(spark.createDataFrame(rows, "features array<double>, label int, fold int")).cache()
+    family, fits = M.gradient_boosting(), []
+    family.grid = [("depth", family.estimator.maxDepth, [2, 3]), ("rounds", family.estimator.maxIter, [2, 5])]
+    fit = type(family.estimator)._fit
+    monkeypatch.setattr(type(family.estimator), "_fit", lambda self, rows: fits.append(self.getMaxIter()) or fit(self, rows))
+    tuned = M.tune(family, data)
+    assert sorted(fits[:-1]) == [5] * 8  # a fit for each depth and fold, then the best settings once more
+    for settings, score in zip(family.param_maps(), tuned.avgMetrics):
+        alone = []
+        for fold in range(4):
+            model = GBTClassifier(lossType="logistic", stepSize=0.1, seed=M.SEED, maxDepth=settings[family.estimator.maxDepth], maxIter=settings[family.estimator.maxIter])
+            alone.append(family.evaluator().evaluate(model.fit(data.where(F.col("fold") != fold)).transform(data.where(F.col("fold") == fold))))
+        assert score == pytest.approx(sum(alone) / 4, abs=1e-12)
