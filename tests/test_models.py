@@ -98,3 +98,34 @@ def test_boosting_settings_that_differ_in_rounds_share_a_fit(spark, monkeypatch)
             model = GBTClassifier(lossType="logistic", stepSize=0.1, seed=M.SEED, maxDepth=settings[family.estimator.maxDepth], maxIter=settings[family.estimator.maxIter])
             alone.append(family.evaluator().evaluate(model.fit(data.where(F.col("fold") != fold)).transform(data.where(F.col("fold") == fold))))
         assert score == pytest.approx(sum(alone) / 4, abs=1e-12)
+
+
+def _made_up_rows(spark):
+    """Random points of two classes in four folds, made up for the tests."""
+    rnd = random.Random(7)
+    rows = [([x := rnd.gauss(0, 1), y := rnd.gauss(0, 1)], int(x * y + rnd.gauss(0, 0.3) > 0), j % 4) for j in range(600)]
+    return M.as_model_input(spark.createDataFrame(rows, "features array<double>, label int, fold int")).cache()
+
+
+def _fits(monkeypatch, estimator, setting) -> list:
+    """Fills with the ``setting`` of each fit that is really made."""
+    made, fit = [], type(estimator)._fit
+    monkeypatch.setattr(type(estimator), "_fit", lambda self, rows: made.append(setting(self)) or fit(self, rows))
+    return made
+
+
+def test_forests_that_differ_in_their_number_of_trees_share_a_fit(spark, monkeypatch):
+    data, family = _made_up_rows(spark), M.random_forest()
+    family.grid = [("trees", family.estimator.numTrees, [3, 6]), ("depth", family.estimator.maxDepth, [2, 4])]
+    made = _fits(monkeypatch, family.estimator, lambda e: e.getNumTrees())
+    tuned = M.tune(family, data)
+    assert made[:-1] == [6] * 8  # a fit for each depth and fold, then the best settings once more
+    assert min(tuned.avgMetrics) > 0.5 and len(set(tuned.avgMetrics)) > 2
+
+
+def test_a_forest_cut_to_all_its_trees_predicts_the_same(spark):
+    data = _made_up_rows(spark)
+    forest = M.random_forest().estimator.fit(data, {})
+    whole = [r["prediction"] for r in forest.transform(data).collect()]
+    assert [r["prediction"] for r in M.FirstTrees(forest, forest.getNumTrees).transform(data).collect()] == whole
+    assert [r["prediction"] for r in M.FirstTrees(forest, 1).transform(data).collect()] != whole
