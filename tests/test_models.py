@@ -129,3 +129,12 @@ def test_a_forest_cut_to_all_its_trees_predicts_the_same(spark):
     whole = [r["prediction"] for r in forest.transform(data).collect()]
     assert [r["prediction"] for r in M.FirstTrees(forest, forest.getNumTrees).transform(data).collect()] == whole
     assert [r["prediction"] for r in M.FirstTrees(forest, 1).transform(data).collect()] != whole
+
+
+def test_perceptrons_share_a_fit_where_the_step_size_is_not_used(spark, monkeypatch):
+    data, family = _made_up_rows(spark), M.perceptron_grid(2)
+    family.estimator.setMaxIter(3)
+    made = _fits(monkeypatch, family.estimator, lambda e: e.getSolver())
+    scores = M.tune(family, data).avgMetrics
+    assert sorted(made[:-1]) == ["gd"] * 12 + ["l-bfgs"] * 4
+    assert scores[0] == scores[2] == scores[4]
