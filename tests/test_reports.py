@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from distresskit.operators.versions import current_versions, report_versions
 from distresskit.plans import modeling
 from distresskit.session import materialize
 from distresskit.sources import reports
@@ -37,3 +38,18 @@ def test_preparation_writes_the_ratios_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(modeling, "materialize", lambda df, job: written.append(job) or materialize(df, job))
     modeling.prepare(spark, sf0001)
     assert written == ["labelled_reports"]
+
+
+def test_reports_with_one_version_are_not_shuffled(spark, sf0001):
+    tables = [report_versions(spark.read.parquet(f"{sf0001}/{name}.parquet")) for name in ("ratio_reports", "ratio_resubmissions")]
+    table = materialize(tables[0].repartition(4), "versions").withColumn("company_id", F.spark_partition_id().cast("bigint"))
+    found = current_versions(table, tables[1], in_place=True)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, current_versions(table, tables[1]).collect()))
+    stayed = found.groupBy((F.spark_partition_id() == F.col("company_id")).alias("stayed")).count().collect()
+    assert {r["stayed"]: r["count"] for r in stayed}[True] > 0.9 * found.count()
+
+
+def test_cached_training_input_is_released(spark, sf0001):
+    with modeling.model_input(spark, sf0001) as data:
+        assert data.train.is_cached and data.test.is_cached
+    assert not data.train.is_cached and not data.test.is_cached
