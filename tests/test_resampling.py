@@ -150,6 +150,11 @@ def test_synthetic_rows_are_made_by_several_tasks(spark):
     assert len(made) == spark.sparkContext.defaultParallelism
 
 
+def test_few_cores_need_few_copies_of_each_point():
+    assert [neighbors.tiles_for(15_000, cores) for cores in (1, 8, 12, 100)] == [2, 4, 5, 8]
+    assert neighbors.tiles_for(1_000_000, 8) == 16
+
+
 def test_backtests_write_components_and_not_ratios(spark, monkeypatch):
     written, rnd, cols = [], random.Random(4), [f"Attr{j}" for j in range(1, 13)]
     monkeypatch.setattr(modeling, "materialize", lambda df, job: written.append(materialize(df, job)) or written[-1])
